@@ -83,9 +83,12 @@ def money_sum(col: Column | str) -> Column:
 
 
 def mean_money(col: Column | str) -> Column:
-    """Mean of money values through an exact decimal sum; NULL when there is no value."""
+    """Mean of money values: an exact decimal sum divided, as a double, by the count.
+
+    NULL when there is no value. The sum does not depend on row order.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return (F.sum(c.cast("decimal(28,6)")) / F.count(c)).cast("double")
+    return F.try_divide(money_sum(c), F.count(c).cast("double"))
 
 
 def ship_delay() -> Column:
@@ -103,3 +106,10 @@ def week_start(col: Column | str) -> Column:
     """The Monday on or before the day of a date or timestamp."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_trunc("week", c).cast("date")
+
+
+def hash_uniform_sql(salt: str, key_sql: str, seed: int = 42) -> str:
+    """The same seeded uniform as :func:`hash_uniform`, as a DuckDB SQL expression (for tests)."""
+    return (
+        f"((('0x' || substr(md5('{seed}|{salt}|' || ({key_sql})), 1, 8))::BIGINT + 0.5) / 4294967296.0)"
+    )

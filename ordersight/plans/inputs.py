@@ -20,3 +20,9 @@ def standardized_lines(spark: SparkSession, data_dir: str, with_extract: bool =
     """The order-line extract of ``data_dir``, standardized (optionally with extraction columns)."""
     keep = EXTRACT_COLUMNS if with_extract else None
     return read_order_lines(spark, table_path(data_dir, "order_lines"), keep=keep)
+
+
+def with_relations(select_sql: str, *relations: tuple[str, str]) -> str:
+    """Compose reference SQL: ``WITH name AS (sql), ... <select_sql>``, in the order given."""
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in relations)
+    return f"WITH {ctes}\nSELECT * FROM ({select_sql})"

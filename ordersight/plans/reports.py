@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import kpis
 from ordersight.plans.inputs import standardized_lines
+from ordersight.plans.inputs import with_relations as _with
+from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL as _TX
 
 
 def otif_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +36,14 @@ def executive_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.late_delivery_risk(standardized_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the marts above, over a view ``order_lines`` of the landed extract.
+
+OTIF_BY_REGION_SQL = _with(kpis.OTIF_BY_REGION_SQL, ("tx", _TX))
+MONTHLY_OTIF_SQL = _with(kpis.MONTHLY_OTIF_SQL, ("tx", _TX))
+MONTHLY_OTIF_EXPORT_SQL = _with(kpis.MONTHLY_OTIF_EXPORT_SQL, ("tx", _TX))
+CATEGORY_PERFORMANCE_SQL = _with(kpis.CATEGORY_PERFORMANCE_SQL, ("tx", _TX))
+CATEGORY_PERFORMANCE_EXPORT_SQL = _with(kpis.CATEGORY_PERFORMANCE_EXPORT_SQL, ("tx", _TX))
+EXECUTIVE_KPI_SCORECARD_SQL = _with(kpis.EXECUTIVE_KPI_SCORECARD_SQL, ("tx", _TX))
+LATE_DELIVERY_RISK_SQL = _with(kpis.LATE_DELIVERY_RISK_SQL, ("tx", _TX))

@@ -2,10 +2,10 @@
 
 import pytest
 
-from ordersight.plans import detection, reports
+from ordersight.plans import detection, forecasting, reports
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [reports, detection]
+MODULES = [reports, detection, forecasting]
 
 
 def _pairs():

@@ -10,6 +10,7 @@ group holds one training series (a few hundred weeks), never a large table.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 from ordersight.functions.columns import round_half_even
 from ordersight.operators import models
 
+# The model code travels with each task (pickled by value), so Python workers need no install.
+cloudpickle.register_pickle_by_value(models)
+
 SEASONAL_NAIVE = "seasonal_naive"
 HOLT_WINTERS = "holt_winters"
 TREND_SEASONAL = "trend_seasonal"

@@ -315,3 +315,97 @@ SELECT category_name, week, demand_units, forecast_units,
 FROM wk
 WHERE forecast_units <> 0 AND abs(demand_units - forecast_units) / forecast_units > 0.15
 """
+
+
+def monthly_revenue_series(tx: DataFrame) -> DataFrame:
+    """Monthly lines, revenue and OTIF % on a gap-free calendar from the first to the last month.
+
+    The calendar comes from one global min/max aggregate exploded into months, so its size is the
+    time span, independent of the data volume; months without lines have revenue 0 and NULL OTIF.
+    """
+    dated = tx.where(F.col("order_date").isNotNull())
+    per_month = dated.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(money_sum("sales"), F.lit(0.0)).alias("_revenue"),
+        _otif_share().alias("_share"),
+    )
+    bounds = per_month.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    calendar = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return (
+        calendar.join(per_month, "month", "left")
+        .select(
+            "month",
+            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+            round_half_even(F.coalesce(F.col("_revenue"), F.lit(0.0)), 2).alias("revenue"),
+            round_half_even(F.col("_share") * 100, 1).alias("otif_pct"),
+        )
+        .orderBy("month")
+    )
+
+
+def sla_overview(
+    tx: DataFrame,
+    markets: list[str] | None = None,
+    categories: list[str] | None = None,
+    shipping_modes: list[str] | None = None,
+    date_from=None,
+    date_to=None,
+) -> DataFrame:
+    """Average delay, late lines and the worst category by mean delay, for a filtered slice.
+
+    Each filter is optional; a present one drops lines whose value is NULL. Dates bound the order
+    day, both ends inclusive. The filters are plain predicates, so they reach the Parquet scan.
+    """
+    kept = tx
+    if markets is not None:
+        kept = kept.where(F.col("market").isin(list(markets)))
+    if categories is not None:
+        kept = kept.where(F.col("category_name").isin(list(categories)))
+    if shipping_modes is not None:
+        kept = kept.where(F.col("shipping_mode").isin(list(shipping_modes)))
+    if date_from is not None:
+        kept = kept.where(F.col("order_date").cast("date") >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        kept = kept.where(F.col("order_date").cast("date") <= F.lit(date_to).cast("date"))
+    overall = kept.agg(
+        F.count(F.lit(1)).alias("lines"),
+        round_half_away(_mean_delay(), 2).alias("avg_delay_days"),
+        F.count_if(F.col("ship_days_actual") > F.col("ship_days_scheduled")).alias("late_lines"),
+    )
+    per_category = (
+        kept.where(F.col("category_name").isNotNull())
+        .groupBy("category_name")
+        .agg(_mean_delay().alias("_delay"))
+        .where(F.col("_delay").isNotNull())
+    )
+    worst = per_category.agg(
+        F.min_by(F.struct("category_name", "_delay"), F.struct(-F.col("_delay"), F.col("category_name"))).alias("_w")
+    )
+    return overall.crossJoin(worst).select(
+        "lines",
+        "avg_delay_days",
+        "late_lines",
+        F.col("_w.category_name").alias("worst_category"),
+        round_half_away(F.col("_w._delay"), 2).alias("worst_category_delay"),
+    )
+
+
+MONTHLY_REVENUE_SERIES_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
+                  coalesce({_MONEY_SQL.format(c='sales')}, 0) AS revenue, {_SHARE_SQL} AS share
+           FROM tx WHERE order_date IS NOT NULL GROUP BY 1),
+c AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM m), (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT c.month, coalesce(m.lines, 0) AS lines, round_even(coalesce(m.revenue, 0) * 100, 0) / 100 AS revenue,
+       round_even(m.share * 100 * 10, 0) / 10 AS otif_pct
+FROM c LEFT JOIN m USING (month)
+"""
+
+SLA_OVERVIEW_SQL = """
+WITH c AS (SELECT category_name, avg(ship_days_actual - ship_days_scheduled) AS d FROM tx
+           WHERE category_name IS NOT NULL GROUP BY 1 HAVING d IS NOT NULL),
+w AS (SELECT category_name, d FROM c ORDER BY d DESC, category_name LIMIT 1)
+SELECT count(*) AS lines, round(avg(ship_days_actual - ship_days_scheduled) * 100) / 100 AS avg_delay_days,
+       count_if(ship_days_actual > ship_days_scheduled) AS late_lines,
+       (SELECT category_name FROM w) AS worst_category, (SELECT round(d * 100) / 100 FROM w) AS worst_category_delay
+FROM tx
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import kpis
+from ordersight.operators import kpis, profile
+from ordersight.sources import order_extract
 from ordersight.plans.inputs import standardized_lines
 from ordersight.plans.inputs import with_relations as _with
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL as _TX
@@ -47,3 +48,52 @@ CATEGORY_PERFORMANCE_SQL = _with(kpis.CATEGORY_PERFORMANCE_SQL, ("tx", _TX))
 CATEGORY_PERFORMANCE_EXPORT_SQL = _with(kpis.CATEGORY_PERFORMANCE_EXPORT_SQL, ("tx", _TX))
 EXECUTIVE_KPI_SCORECARD_SQL = _with(kpis.EXECUTIVE_KPI_SCORECARD_SQL, ("tx", _TX))
 LATE_DELIVERY_RISK_SQL = _with(kpis.LATE_DELIVERY_RISK_SQL, ("tx", _TX))
+
+
+def monthly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.monthly_revenue_series(standardized_lines(spark, data_dir))
+
+
+def sla_overview(
+    spark: SparkSession,
+    data_dir: str,
+    markets: list[str] | None = None,
+    categories: list[str] | None = None,
+    shipping_modes: list[str] | None = None,
+    date_from=None,
+    date_to=None,
+) -> DataFrame:
+    """SLA overview of a slice of the extract (all lines when no filter is given)."""
+    return kpis.sla_overview(
+        standardized_lines(spark, data_dir), markets, categories, shipping_modes, date_from, date_to
+    )
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_profile(standardized_lines(spark, data_dir))
+
+
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_numeric_profile(standardized_lines(spark, data_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_distinct_customers_by_month(standardized_lines(spark, data_dir))
+
+
+def approx_ship_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_ship_delay_quantiles(standardized_lines(spark, data_dir))
+
+
+def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_extract.ingest_profile(standardized_lines(spark, data_dir))
+
+
+MONTHLY_REVENUE_SERIES_SQL = _with(kpis.MONTHLY_REVENUE_SERIES_SQL, ("tx", _TX))
+SLA_OVERVIEW_SQL = _with(kpis.SLA_OVERVIEW_SQL, ("tx", _TX))
+NUMERIC_PROFILE_SQL = _with(profile.NUMERIC_PROFILE_SQL, ("tx", _TX))
+INGEST_PROFILE_SQL = _with(
+    "SELECT count(*) AS rows, CAST(24 AS BIGINT) AS columns, min(order_date) AS first_order_date, "
+    "max(order_date) AS last_order_date FROM tx",
+    ("tx", _TX),
+)

@@ -2,10 +2,10 @@
 
 import pytest
 
-from ordersight.plans import detection, forecasting, reports
+from ordersight.plans import detection, forecasting, governance, reports
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [reports, detection, forecasting]
+MODULES = [reports, detection, forecasting, governance]
 
 
 def _pairs():

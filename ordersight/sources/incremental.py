@@ -1,0 +1,100 @@
+"""Incremental, restartable loading of extract files into the current transactions table.
+
+State lives in one folder:
+
+* ``loaded_files``  append-only log of (extract_file, version): the commit record of each run
+* ``current/v=<n>`` snapshot <n> of the current table, one row per order line id
+* ``quarantine``    rows without an order line id, with their file name
+
+A run reads the files not yet in the log, merges them with the latest committed snapshot and
+writes the next snapshot; only then does it append the files to the log. A run stopped before that
+append left an uncommitted snapshot, which the next run simply rewrites, so no file is lost or
+loaded twice. The merge keeps, per id, the row with the latest ``extracted_at`` (ties broken by
+file name and a row hash), which makes the result independent of load order and file grouping.
+It is one hash aggregation with ``max_by``: partial aggregation means a hot id never gathers its
+rows in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersight.sources.order_extract import CANONICAL_COLUMNS, EXTRACT_COLUMNS, standardize
+from ordersight.sources.storage import append_log, path_exists
+
+CURRENT_COLUMNS = ["order_item_id"] + [c for c in CANONICAL_COLUMNS if c != "order_item_id"] + EXTRACT_COLUMNS
+
+
+def latest_version_of_each_line(rows: DataFrame) -> DataFrame:
+    """One row per non-NULL ``order_item_id``: its latest extraction (deterministic tie-break)."""
+    cols = [F.col(c) for c in CURRENT_COLUMNS]
+    order: Column = F.struct(F.col("extracted_at"), F.col("extract_file"), F.xxhash64(*cols))
+    return (
+        rows.where(F.col("order_item_id").isNotNull())
+        .groupBy("order_item_id")
+        .agg(F.max_by(F.struct(*cols), order).alias("_row"))
+        .select("_row.*")
+    )
+
+
+class CurrentTable:
+    """The versioned current-transactions table under ``state_dir``."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.log_path = f"{self.state_dir}/loaded_files"
+        self.quarantine_path = f"{self.state_dir}/quarantine"
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.state_dir}/current/v={version}"
+
+    def loaded(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
+
+    def version(self) -> int:
+        log = self.loaded()
+        if log is None:
+            return 0
+        return int(log.agg(F.max("version")).first()[0] or 0)
+
+    def read(self) -> DataFrame | None:
+        v = self.version()
+        return self.spark.read.parquet(self._snapshot(v)) if v > 0 else None
+
+    def commit(self, new_rows: DataFrame, units: list[str], unit_column: str = "extract_file") -> int:
+        """Merge standardized ``new_rows`` into the next snapshot and record ``units`` as loaded."""
+        version = self.version() + 1
+        append_log(
+            new_rows.where(F.col("order_item_id").isNull()).withColumn("quarantined_in", F.lit(version)),
+            self.quarantine_path,
+        )
+        previous = self.read()
+        rows = new_rows.select(*CURRENT_COLUMNS)
+        if previous is not None:
+            rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
+        latest_version_of_each_line(rows).write.mode("overwrite").parquet(self._snapshot(version))
+        record = self.spark.createDataFrame([(u, version) for u in units], f"{unit_column} string, version int")
+        append_log(record.withColumnRenamed(unit_column, "extract_file"), self.log_path)
+        return version
+
+
+def load_new_files(spark: SparkSession, landing: DataFrame, state_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Load the extract files of ``landing`` not loaded yet (optionally only ``files``).
+
+    ``landing`` is the raw extract with its ``extract_file`` column. Returns the current table.
+    """
+    table = CurrentTable(spark, state_dir)
+    available = landing.select("extract_file").distinct()
+    if files is not None:
+        available = available.where(F.col("extract_file").isin(list(files)))
+    loaded = table.loaded()
+    if loaded is not None:
+        available = available.join(loaded.select("extract_file"), "extract_file", "left_anti")
+    # the list of new file names is small (files per run), not the rows
+    new_files = sorted(r[0] for r in available.collect())
+    if new_files:
+        batch = landing.where(F.col("extract_file").isin(new_files))
+        table.commit(standardize(batch, keep=EXTRACT_COLUMNS), new_files)
+    return table.read()

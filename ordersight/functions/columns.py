@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 ORDER_TIMESTAMP_FORMAT = "M/d/yyyy H:mm"
 _ORDER_TIMESTAMP_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
-# Leading and trailing white space of labels: ASCII white space plus the no-break space.
-_OUTER_SPACE = "^[\\s\\u00A0]+|[\\s\\u00A0]+$"
+# Characters stripped from both ends of labels: ASCII white space and the no-break space.
+OUTER_SPACE_CHARS = " \t\n\r\f\x0b\xa0"
 
 _TWO_POW_32 = 4294967296.0
 
@@ -55,7 +55,7 @@ def iso_week_key(category: Column, week: Column) -> Column:
 
 def strip_label(col: Column) -> Column:
     """Remove leading and trailing spaces, tabs and no-break spaces; inner spaces stay."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    return F.trim(col, F.lit(OUTER_SPACE_CHARS))
 
 
 def parse_order_timestamp(col: Column) -> Column:

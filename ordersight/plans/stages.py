@@ -36,7 +36,7 @@ from ordersight.operators import (
 )
 from ordersight.plans.inputs import read_table, table_path
 from ordersight.sources import order_extract
-from ordersight.sources.storage import append_log, output_path, read_stage_table, store_table
+from ordersight.sources.storage import append_log, output_path, read_stage_table, run_concurrently, store_table
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def _read(spark: SparkSession, r: Refresh, name: str) -> DataFrame:
 
 def ingest(spark: SparkSession, r: Refresh) -> DataFrame:
     """Standardize the raw extract and overwrite the transactions table; returns the load profile."""
-    raw = spark.read.parquet(table_path(r.data_dir, "order_lines"))
+    raw = order_extract.spread_scan(spark.read.parquet(table_path(r.data_dir, "order_lines")))
     mapped, missing = order_extract.map_columns(raw)
     if missing:
         log.warning("extract is missing mapped columns: %s", missing)
@@ -95,8 +95,10 @@ def ingest(spark: SparkSession, r: Refresh) -> DataFrame:
 def augment(spark: SparkSession, r: Refresh) -> DataFrame:
     """Inject labelled faults, build planned weekly demand, and write the fault manifest."""
     tx = _read(spark, r, "transactions")
-    store_table(injection.inject_transaction_faults(tx, seed=r.seed), r.path("transactions_faulted"))
-    store_table(demand.planned_weekly_demand(tx, seed=r.seed), r.path("weekly_demand"))
+    run_concurrently(
+        lambda: store_table(injection.inject_transaction_faults(tx, seed=r.seed), r.path("transactions_faulted")),
+        lambda: store_table(demand.planned_weekly_demand(tx, seed=r.seed), r.path("weekly_demand")),
+    )
     manifest = injection.injection_manifest(_read(spark, r, "transactions_faulted"), _read(spark, r, "weekly_demand"))
     store_table(manifest, r.path("injection_manifest"))
     return _read(spark, r, "injection_manifest").groupBy("issue").count()
@@ -123,11 +125,14 @@ def anomaly_detection(spark: SparkSession, r: Refresh) -> DataFrame:
     """Seven detectors over faulted lines and weekly demand, routed, then scored against the manifest."""
     faulted = _read(spark, r, "transactions_faulted")
     wk = _read(spark, r, "weekly_demand")
-    rules = detectors.detect_transactions(faulted)
-    store_table(rules, r.path("rule_alerts"))
+    run_concurrently(
+        lambda: store_table(detectors.detect_transactions(faulted), r.path("rule_alerts")),
+        lambda: store_table(detectors.detect_demand(wk), r.path("demand_alerts")),
+        lambda: store_table(iforest.detect_multivariate_outliers(faulted, seed=r.seed), r.path("outlier_candidates")),
+    )
     rules = _read(spark, r, "rule_alerts")
-    outliers = iforest.detect_multivariate_outliers(faulted, exclude=rules, seed=r.seed)
-    alerts = detectors.route(rules.unionByName(detectors.detect_demand(wk)).unionByName(outliers))
+    outliers = iforest.exclude_alerted(_read(spark, r, "outlier_candidates"), rules)
+    alerts = detectors.route(rules.unionByName(_read(spark, r, "demand_alerts")).unionByName(outliers))
     store_table(detectors.present_by_severity(alerts), r.path("anomaly_alerts"))
     alerts = _read(spark, r, "anomaly_alerts")
     card = scoring.detection_scorecard(alerts, _read(spark, r, "injection_manifest"))
@@ -154,28 +159,32 @@ def _exports(spark: SparkSession, r: Refresh) -> dict[str, DataFrame]:
 
 def bi_export(spark: SparkSession, r: Refresh) -> DataFrame:
     """Write the dashboard tables as header CSV folders; returns (export, rows, path)."""
-    rows = []
-    for name, df in _exports(spark, r).items():
+    exports = _exports(spark, r)
+
+    def write(name: str, df: DataFrame):
         target = r.path(f"exports/{name}")
         # marts are a few thousand rows: one CSV file each; alerts stay split by task
-        out = df if name == "anomaly_alerts" else df.coalesce(1)
-        store_table(out, target, fmt="csv")
-        rows.append((name, spark.read.option("header", True).csv(target).count(), target))
-    return spark.createDataFrame(rows, "export string, rows bigint, path string")
+        store_table(df if name == "anomaly_alerts" else df.coalesce(1), target, fmt="csv")
+        return (name, target)
+
+    written = run_concurrently(*[lambda n=n, d=d: write(n, d) for n, d in exports.items()])
+    return spark.createDataFrame(written, "export string, path string")
 
 
 def insight_generation(spark: SparkSession, r: Refresh) -> DataFrame:
     """Action items and the executive summary from alerts, KPIs and accuracy."""
     alerts = _read(spark, r, "anomaly_alerts")
     tx = _read(spark, r, "transactions")
-    store_table(insights.action_items(alerts), r.path("action_items"))
     summary = insights.executive_summary(
         kpis.kpi_summary(tx, _read(spark, r, "weekly_demand")),
         kpis.monthly_otif_export(tx),
         alerts,
         _read(spark, r, "forecast_accuracy"),
     )
-    store_table(summary.coalesce(1), r.path("executive_summary"))
+    run_concurrently(
+        lambda: store_table(insights.action_items(alerts), r.path("action_items")),
+        lambda: store_table(summary.coalesce(1), r.path("executive_summary")),
+    )
     return _read(spark, r, "executive_summary").orderBy("position")
 
 

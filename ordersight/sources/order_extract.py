@@ -159,9 +159,19 @@ def standardize(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return coerce_types(mapped)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large extract arrives in many files and splits and is left alone; a single unsplittable file
+    would otherwise push all standardization work through one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_order_lines(spark: SparkSession, path: str, keep: list[str] | None = None) -> DataFrame:
     """Scan a landed order-line extract (Parquet) and standardize it."""
-    return standardize(spark.read.parquet(path), keep=keep)
+    return standardize(spread_scan(spark.read.parquet(path)), keep=keep)
 
 
 def ingest_profile(tx: DataFrame) -> DataFrame:

@@ -99,3 +99,18 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         if status.isFile() and not name.startswith((".", "_")) and name.endswith(suffix):
             names.append(name)
     return sorted(names)
+
+
+def run_concurrently(*jobs):
+    """Run independent Spark actions from separate threads and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so small independent writes
+    share the cluster instead of queueing one behind another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]

@@ -363,10 +363,13 @@ def sla_overview(
         kept = kept.where(F.col("category_name").isin(list(categories)))
     if shipping_modes is not None:
         kept = kept.where(F.col("shipping_mode").isin(list(shipping_modes)))
+    # day bounds as a timestamp range on the raw column, so Parquet row groups can be skipped
     if date_from is not None:
-        kept = kept.where(F.col("order_date").cast("date") >= F.lit(date_from).cast("date"))
+        start = F.lit(str(date_from)).cast("date").cast("timestamp_ntz")
+        kept = kept.where(F.col("order_date") >= start)
     if date_to is not None:
-        kept = kept.where(F.col("order_date").cast("date") <= F.lit(date_to).cast("date"))
+        end = F.date_add(F.lit(str(date_to)).cast("date"), 1).cast("timestamp_ntz")
+        kept = kept.where(F.col("order_date") < end)
     overall = kept.agg(
         F.count(F.lit(1)).alias("lines"),
         round_half_away(_mean_delay(), 2).alias("avg_delay_days"),

@@ -133,7 +133,8 @@ def anomaly_detection(spark: SparkSession, r: Refresh) -> DataFrame:
     rules = _read(spark, r, "rule_alerts")
     outliers = iforest.exclude_alerted(_read(spark, r, "outlier_candidates"), rules)
     alerts = detectors.route(rules.unionByName(_read(spark, r, "demand_alerts")).unionByName(outliers))
-    store_table(detectors.present_by_severity(alerts), r.path("anomaly_alerts"))
+    # the stored table needs no order; presentation sorts when it reads
+    store_table(alerts, r.path("anomaly_alerts"))
     alerts = _read(spark, r, "anomaly_alerts")
     card = scoring.detection_scorecard(alerts, _read(spark, r, "injection_manifest"))
     store_table(card, r.path("detection_scorecard"))

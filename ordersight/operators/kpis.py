@@ -412,3 +412,28 @@ SELECT count(*) AS lines, round(avg(ship_days_actual - ship_days_scheduled) * 10
        (SELECT category_name FROM w) AS worst_category, (SELECT round(d * 100) / 100 FROM w) AS worst_category_delay
 FROM tx
 """
+
+
+def otif_by_segment(tx: DataFrame) -> DataFrame:
+    """On-time delivery per customer segment and shipping mode: lines, OTIF % and mean delay.
+
+    NULL segments and modes form their own groups; rounding half away from zero.
+    """
+    return (
+        tx.groupBy("customer_segment", "shipping_mode")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            _distinct_orders().alias("orders"),
+            round_half_away(_otif_share() * 100, 1).alias("otif_pct"),
+            round_half_away(_mean_delay(), 2).alias("avg_delay_days"),
+        )
+        .orderBy("customer_segment", "shipping_mode")
+    )
+
+
+OTIF_BY_SEGMENT_SQL = f"""
+SELECT customer_segment, shipping_mode, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       round({_SHARE_SQL} * 100 * 10) / 10 AS otif_pct,
+       round(avg(ship_days_actual - ship_days_scheduled) * 100) / 100 AS avg_delay_days
+FROM tx GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import kpis, profile
+from ordersight.operators import freshness, kpis, profile
 from ordersight.sources import order_extract
 from ordersight.plans.inputs import standardized_lines
 from ordersight.plans.inputs import with_relations as _with
@@ -97,3 +97,22 @@ INGEST_PROFILE_SQL = _with(
     "max(order_date) AS last_order_date FROM tx",
     ("tx", _TX),
 )
+
+
+def otif_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.otif_by_segment(standardized_lines(spark, data_dir))
+
+
+def extract_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freshness.extract_latency(standardized_lines(spark, data_dir, with_extract=True))
+
+
+def reextract_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freshness.reextract_status_changes(standardized_lines(spark, data_dir, with_extract=True))
+
+
+OTIF_BY_SEGMENT_SQL = _with(kpis.OTIF_BY_SEGMENT_SQL, ("tx", _TX))
+EXTRACT_LATENCY_SQL = _with(
+    freshness.EXTRACT_LATENCY_SQL,
+    ("tx", _TX.replace("FROM order_lines", ", extracted_at, extract_file FROM order_lines")),
+)

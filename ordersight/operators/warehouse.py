@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersight.functions.columns import month_start, on_time
 from ordersight.operators import kpis
 
 WEEKLY_DEMAND_SCHEMA = T.StructType(
@@ -68,13 +67,14 @@ def load_typed_table(
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
 ) -> DataFrame:
-    """Replace ``table``: write ``df`` (conformed to ``schema``) to ``path`` and register it."""
+    """Replace ``table``: write ``df`` (conformed to ``schema``) to the new folder ``path`` and point
+    the catalog table at it. The previous folder is left in place; nothing is deleted."""
     out = conform(df, schema) if schema is not None else df
     if partition_by:
         out = out.repartition(*partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -174,11 +174,3 @@ def verify_warehouse(spark: SparkSession, tables: list[str], probes: dict[str, i
             rows.append(("view", name, f"ERROR: {type(exc).__name__}", None))
     return spark.createDataFrame(rows, "kind string, name string, status string, rows bigint")
 
-
-def order_month(col: str = "order_dt"):
-    return month_start(col).alias("order_month")
-
-
-def fact_otif_share(fact: DataFrame) -> DataFrame:
-    """Overall on-time share of the fact (used by verification probes)."""
-    return fact.agg(F.avg(on_time().cast("double")).alias("otif_share"))

@@ -36,7 +36,14 @@ from ordersight.operators import (
 )
 from ordersight.plans.inputs import read_table, table_path
 from ordersight.sources import order_extract
-from ordersight.sources.storage import append_log, output_path, read_stage_table, run_concurrently, store_table
+from ordersight.sources.storage import (
+    append_log,
+    new_token,
+    output_path,
+    read_stage_table,
+    run_concurrently,
+    store_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +70,14 @@ class Refresh:
     tier: str = forecast.HOLT_WINTERS
     run_ts: dt.datetime = dataclasses.field(default_factory=lambda: dt.datetime.now().replace(tzinfo=None))
     database: str = "ordersight"
+    run_token: str = dataclasses.field(default_factory=new_token)
 
     def path(self, name: str) -> str:
+        """This run's folder of stage table ``name`` (each run writes its own)."""
+        return f"{self.root}/{name}/run={self.run_token}"
+
+    def log(self, name: str) -> str:
+        """An append-only log shared by all runs."""
         return f"{self.root}/{name}"
 
 
@@ -83,7 +96,7 @@ def _read(spark: SparkSession, r: Refresh, name: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, r: Refresh) -> DataFrame:
-    """Standardize the raw extract and overwrite the transactions table; returns the load profile."""
+    """Standardize the raw extract into this run's transactions table; returns the load profile."""
     raw = order_extract.spread_scan(spark.read.parquet(table_path(r.data_dir, "order_lines")))
     mapped, missing = order_extract.map_columns(raw)
     if missing:
@@ -107,8 +120,9 @@ def augment(spark: SparkSession, r: Refresh) -> DataFrame:
 def quality_gates(spark: SparkSession, r: Refresh) -> DataFrame:
     """Run the gates over the transactions and append the report to the quality audit log."""
     report = quality.quality_report(_read(spark, r, "transactions"), "transactions", r.run_ts)
-    append_log(report, r.path("quality_audit_log"))
-    return _read(spark, r, "quality_audit_log").where(F.col("run_ts") == F.lit(r.run_ts).cast("timestamp_ntz"))
+    append_log(report, r.log("quality_audit_log"))
+    logged = read_stage_table(spark, r.log("quality_audit_log"))
+    return logged.where(F.col("run_ts") == F.lit(r.run_ts).cast("timestamp_ntz"))
 
 
 def forecast_stage(spark: SparkSession, r: Refresh) -> DataFrame:
@@ -242,8 +256,9 @@ def governance_access_audit(spark: SparkSession, r: Refresh) -> DataFrame:
         read_table(spark, r.data_dir, "role_grants"),
         read_table(spark, r.data_dir, "dataset_labels"),
     ).withColumn("run_ts", F.lit(r.run_ts).cast("timestamp_ntz"))
-    append_log(decided, r.path("access_audit_log"))
-    audit = _read(spark, r, "access_audit_log").where(F.col("run_ts") == F.lit(r.run_ts).cast("timestamp_ntz"))
+    append_log(decided, r.log("access_audit_log"))
+    audit = read_stage_table(spark, r.log("access_audit_log"))
+    audit = audit.where(F.col("run_ts") == F.lit(r.run_ts).cast("timestamp_ntz"))
     return governance.access_by_role(audit)
 
 
@@ -271,7 +286,7 @@ def refresh_all(spark: SparkSession, r: Refresh, skip_forecast: bool = False) ->
     ran on record.
     """
     run_id = r.run_ts.strftime("%Y%m%d_%H%M%S") + f"_{os.getpid():06d}"
-    log_path = r.path("refresh_runs")
+    log_path = r.log("refresh_runs")
     schema = "run_id string, stage string, status string, seconds double, error string, started_at timestamp_ntz"
     for name in STAGE_ORDER:
         if skip_forecast and name == "forecast":

@@ -17,13 +17,17 @@ FACT_COLUMNS = CANONICAL_COLUMNS + ["order_dt", "shipping_dt"]
 
 
 def promote_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the order-item fact partitioned by order month (replacing it) and return it."""
+    """Write the order-item fact partitioned by order month into this load's folder and return it.
+
+    Each load writes a new folder; readers of the fact use the latest one, which replaces the
+    previous load without deleting it.
+    """
     r = refresh_for(spark, data_dir)
     fact = warehouse.promote_order_items(standardized_lines(spark, data_dir))
     fact = fact.withColumn("order_month", F.trunc("order_dt", "month"))
     path = r.path("warehouse/fact_order_items")
     fact.repartition("order_month").sortWithinPartitions("category_name", "market").write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("order_month").parquet(path)
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 

@@ -2,14 +2,14 @@
 
 State lives in one folder:
 
-* ``loaded_files``  append-only log of (extract_file, version): the commit record of each run
-* ``current/v=<n>`` snapshot <n> of the current table, one row per order line id
-* ``quarantine``    rows without an order line id, with their file name
+* ``loaded_files``  append-only log of (extract_file, version, snapshot): the commit record
+* ``current/v=<n>/attempt=<token>`` snapshots of the current table, one row per order line id
+* ``quarantine``    rows without an order line id, with their file name and version
 
 A run reads the files not yet in the log, merges them with the latest committed snapshot and
-writes the next snapshot; only then does it append the files to the log. A run stopped before that
-append left an uncommitted snapshot, which the next run simply rewrites, so no file is lost or
-loaded twice. The merge keeps, per id, the row with the latest ``extracted_at`` (ties broken by
+writes the next snapshot into a new attempt folder; only then does it append the files, with that
+folder, to the log. A run stopped before the append left an uncommitted folder that nothing reads;
+the next run writes a new attempt, so no file is lost or loaded twice and nothing is deleted. The merge keeps, per id, the row with the latest ``extracted_at`` (ties broken by
 file name and a row hash), which makes the result independent of load order and file grouping.
 It is one hash aggregation with ``max_by``: partial aggregation means a hot id never gathers its
 rows in one task.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.sources.order_extract import CANONICAL_COLUMNS, EXTRACT_COLUMNS, standardize
-from ordersight.sources.storage import append_log, path_exists
+from ordersight.sources.storage import append_log, new_token, path_exists
 
 CURRENT_COLUMNS = ["order_item_id"] + [c for c in CANONICAL_COLUMNS if c != "order_item_id"] + EXTRACT_COLUMNS
 
@@ -47,38 +47,54 @@ class CurrentTable:
         self.log_path = f"{self.state_dir}/loaded_files"
         self.quarantine_path = f"{self.state_dir}/quarantine"
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.state_dir}/current/v={version}"
-
     def loaded(self) -> DataFrame | None:
         return self.spark.read.parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
 
-    def version(self) -> int:
+    def _committed(self) -> tuple[int, str | None]:
         log = self.loaded()
         if log is None:
-            return 0
-        return int(log.agg(F.max("version")).first()[0] or 0)
+            return 0, None
+        row = log.agg(F.max_by("snapshot", "version").alias("s"), F.max("version").alias("v")).first()
+        return int(row["v"] or 0), row["s"]
+
+    def version(self) -> int:
+        return self._committed()[0]
+
+    def snapshot_path(self) -> str | None:
+        """Folder of the latest committed snapshot (None before the first commit)."""
+        return self._committed()[1]
 
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(self._snapshot(v)) if v > 0 else None
+        path = self.snapshot_path()
+        return self.spark.read.parquet(path) if path else None
 
     def commit(self, new_rows: DataFrame, units: list[str], unit_column: str = "extract_file") -> int:
         """Merge standardized ``new_rows`` into the next snapshot and record ``units`` as loaded."""
         version = self.version() + 1
-        append_log(
-            new_rows.where(F.col("order_item_id").isNull()).withColumn("quarantined_in", F.lit(version)),
-            self.quarantine_path,
-        )
+        token = new_token()
+        snapshot = f"{self.state_dir}/current/v={version}/attempt={token}"
         previous = self.read()
         rows = new_rows.select(*CURRENT_COLUMNS)
         if previous is not None:
             rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
-        latest_version_of_each_line(rows).write.mode("overwrite").parquet(self._snapshot(version))
-        record = self.spark.createDataFrame([(u, version) for u in units], f"{unit_column} string, version int")
+        latest_version_of_each_line(rows).write.mode("errorifexists").parquet(snapshot)
+        quarantined = new_rows.where(F.col("order_item_id").isNull()).withColumns(
+            {"quarantined_in": F.lit(version), "attempt": F.lit(token)}
+        )
+        append_log(quarantined, self.quarantine_path)
+        record = self.spark.createDataFrame(
+            [(u, version, snapshot) for u in units], f"{unit_column} string, version int, snapshot string"
+        )
         append_log(record.withColumnRenamed(unit_column, "extract_file"), self.log_path)
         return version
 
+    def quarantine(self) -> DataFrame | None:
+        """Quarantined rows of committed versions only (a stopped run's rows are not counted)."""
+        if not path_exists(self.spark, self.quarantine_path):
+            return None
+        committed = self.loaded().select(F.regexp_extract("snapshot", r"attempt=([^/]+)$", 1).alias("attempt"))
+        return self.spark.read.parquet(self.quarantine_path).join(committed.distinct(), "attempt", "left_semi")
+
 
 def load_new_files(spark: SparkSession, landing: DataFrame, state_dir: str, files: list[str] | None = None) -> DataFrame:
     """Load the extract files of ``landing`` not loaded yet (optionally only ``files``).

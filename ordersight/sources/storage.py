@@ -4,11 +4,17 @@ Outputs go under one root folder. It is the session setting ``spark.ordersight.o
 given, else an ``ordersight`` folder in the session's warehouse directory, which on a cluster is
 shared storage. Lineage is cut by writing stage tables and reading them back, or by
 ``DataFrame.checkpoint()`` into the cluster's ``spark.checkpoint.dir``.
+
+Writers never delete: a table is written once into a folder of its own (named by the run or an
+attempt token) and refuses to write over existing data; "replacing" a table means pointing readers
+at the newer folder. Logs only ever append.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,9 +58,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_token() -> str:
+    """A unique, time-ordered name for a run or write attempt (sorts by creation time as text)."""
+    return f"{time.time_ns():019d}-{uuid.uuid4().hex[:8]}"
+
+
 def store_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite a stage table. CSV is written with a header; Parquet keeps the schema."""
-    writer = df.write.mode("overwrite")
+    """Write a stage table into ``path``, which must not hold data yet (nothing is overwritten).
+
+    CSV is written with a header; Parquet keeps the schema.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

@@ -2,9 +2,10 @@
 
 Jobs consume extract files from a landing folder with a file-stream source, in arrival order, in
 micro-batches of at most ``max_files`` files. Each job keeps the stream checkpoint (consumed
-files) under its state folder. Batch outputs are written to ``.../batch_id=<n>`` folders with
-overwrite, so a batch replayed after a crash replaces its own earlier attempt instead of adding to
-it: exactly-once results from an at-least-once sink.
+files) under its state folder. Batch outputs are written to ``.../batch_id=<n>/attempt=<token>``
+folders and readers keep only the latest attempt of each batch, so a batch replayed after a crash
+supersedes its earlier attempt instead of adding to it (exactly-once results from an at-least-once
+sink), and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ordersight.sources.storage import path_exists
+from ordersight.sources.storage import new_token, path_exists
 
 
 def order_line_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 200) -> DataFrame:
@@ -44,15 +46,25 @@ def run_batches(
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace this batch's slice of an append-only table (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    """Write this attempt of a batch's slice of a table (a replay writes a newer attempt)."""
+    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={new_token()}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType | str | None = None) -> DataFrame | None:
-    """All batch slices of a table written by :func:`write_batch`, or None if none exist."""
+    """The latest attempt of every batch slice of a table written by :func:`write_batch`.
+
+    Returns None when nothing was written yet. ``schema`` (without the folder columns) is used
+    when given; the result carries ``batch_id`` but not ``attempt``.
+    """
     if not path_exists(spark, table):
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", table)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table)
+        fields = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        fields = [f for f in fields.fields if f.name not in ("batch_id", "attempt")]
+        reader = reader.schema(
+            T.StructType(fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())])
+        )
+    rows = reader.parquet(table)
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -113,3 +113,29 @@ def hash_uniform_sql(salt: str, key_sql: str, seed: int = 42) -> str:
     return (
         f"((('0x' || substr(md5('{seed}|{salt}|' || ({key_sql})), 1, 8))::BIGINT + 0.5) / 4294967296.0)"
     )
+
+
+# Largest number of rows one task generates when expanding a count.
+EXPANSION_CHUNK = 1_000_000
+
+
+def expand_counts(df, count_col: str, first: int = 1, chunk: int = EXPANSION_CHUNK, occurrence: str | None = None):
+    """One row per unit of ``count_col``, numbered ``first``..count (into ``occurrence`` if given).
+
+    A large count (a hot key: the NULL id, or a third of all rows) is first cut into chunks of at
+    most ``chunk`` units and the chunks are spread over tasks, so no single task generates more
+    than ``chunk`` rows. Small counts expand in place without a shuffle.
+    """
+    n = F.col(count_col).cast("long")
+    units = n - first + 1
+    small = df.where(units <= chunk)
+    big = df.where(units > chunk)
+    occ = occurrence or "_occurrence"
+    small_rows = small.withColumn(occ, F.explode(F.sequence(F.lit(first).cast("long"), n)))
+    pieces = big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((units - 1) / chunk))))
+    pieces = pieces.repartition("_chunk", *[c for c in df.columns if c != count_col])
+    lo = F.lit(first) + F.col("_chunk") * chunk
+    hi = F.least(lo + chunk - 1, n)
+    big_rows = pieces.withColumn(occ, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    out = small_rows.unionByName(big_rows)
+    return out if occurrence else out.drop(occ)

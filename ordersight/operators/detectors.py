@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.functions.columns import iso_week_key, round_half_even, ship_delay
+from ordersight.functions.columns import expand_counts, iso_week_key, round_half_even, ship_delay
 from ordersight.functions.routing import route_of, severity_of, severity_rank
 
 ALERT_COLUMNS = ["issue", "key", "detail"]
@@ -71,12 +71,14 @@ def detect_missing_values(tx: DataFrame) -> DataFrame:
 def detect_duplicates(tx: DataFrame) -> DataFrame:
     """k - 1 alerts for an id seen k times; only the id is compared, NULL ids count as one value."""
     counts = tx.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return counts.select(
+    alerts = counts.select(
         F.lit("duplicate_transactions").alias("issue"),
         _item_key().alias("key"),
         F.lit("exact duplicate order item").alias("detail"),
-        F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        "_n",
+    )
+    # a hot id (the NULL id above all) is expanded in chunks spread over tasks
+    return expand_counts(alerts, "_n", first=2).drop("_n")
 
 
 def detect_line_rules(tx: DataFrame, days: int = 4, ratio: float = 1.5) -> DataFrame:

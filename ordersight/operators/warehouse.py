@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersight.functions.columns import expand_counts
 from ordersight.operators import kpis
 
 WEEKLY_DEMAND_SCHEMA = T.StructType(
@@ -121,11 +122,11 @@ def alert_fact(alerts: DataFrame, detected_at: dt.datetime) -> DataFrame:
 
     Identical alerts are counted with a partial aggregation and re-expanded with an occurrence
     number, so the id is sha-256 of (alert, occurrence): no global ordering, no window, and a hot
-    group of identical alerts is only counted, never gathered.
+    group of identical alerts is only counted, never gathered; its expansion is spread in chunks.
     """
     cols = ["issue", "key", "detail", "severity", "route_to"]
     counted = alerts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_occ"))
+    expanded = expand_counts(counted, "_n", occurrence="_occ")
     alert_id = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols], F.col("_occ"))), 256)
     return expanded.select(
         alert_id.alias("alert_id"), *cols, F.lit(detected_at).cast("timestamp_ntz").alias("detected_at")

@@ -261,3 +261,27 @@ def test_sla_overview_filters_reach_the_scan(spark, data_root, scratch_dir):
     brute = tx.where("market = 'Europe' AND shipping_mode = 'First Class' AND year(order_date) = 2016")
     assert row["lines"] == brute.count() > 0
     assert row["late_lines"] == brute.where("ship_days_actual > ship_days_scheduled").count()
+
+
+def test_expand_counts_spreads_hot_groups(spark):
+    from ordersight.functions.columns import expand_counts
+
+    df = spark.createDataFrame([("hot", 25), ("cold", 3)], "k string, n long")
+    out = expand_counts(df, "n", first=1, chunk=4, occurrence="i")
+    got = sorted((r["k"], r["i"]) for r in out.collect())
+    assert got == sorted([("hot", i) for i in range(1, 26)] + [("cold", i) for i in range(1, 4)])
+    assert expand_counts(df, "n", first=2, chunk=4).count() == 24 + 2
+
+
+def test_governance_salted_join_matches_broadcast(spark, monkeypatch):
+    grants = spark.createDataFrame([("analyst", "forecast"), ("admin", "*")], "role string, dataset string")
+    labels = spark.createDataFrame([("transactions", "confidential")], "dataset string, confidentiality string")
+    reqs = spark.createDataFrame(
+        [(i, dt.datetime(2018, 1, 1), "u", ["analyst", "admin", "x", None][i % 4], ["forecast", "transactions"][i % 2])
+         for i in range(200)],
+        "request_id long, requested_at timestamp_ntz, user_name string, role string, dataset string")
+    small = sorted(governance.audit_access(reqs, grants, labels).collect())
+    monkeypatch.setattr(governance, "BROADCAST_POLICY_ROWS", 0)
+    decided = governance.audit_access(reqs, grants, labels)
+    assert "BroadcastHashJoin" not in decided._jdf.queryExecution().executedPlan().toString()
+    assert small == sorted(decided.collect())

@@ -50,6 +50,15 @@ DECIMAL_MONEY = {
 }
 
 
+def staging_schema(decimal_money: bool = False) -> T.StructType:
+    """Schema of the typed staging table; the decimal dialect stores money as fixed-point decimals."""
+    from ordersight.sources.order_extract import CANONICAL_SCHEMA
+
+    if not decimal_money:
+        return CANONICAL_SCHEMA
+    return T.StructType([T.StructField(f.name, DECIMAL_MONEY.get(f.name, f.dataType)) for f in CANONICAL_SCHEMA.fields])
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to its types (absent columns become NULL)."""
     cols = []

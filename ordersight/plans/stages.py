@@ -70,6 +70,7 @@ class Refresh:
     tier: str = forecast.HOLT_WINTERS
     run_ts: dt.datetime = dataclasses.field(default_factory=lambda: dt.datetime.now().replace(tzinfo=None))
     database: str = "ordersight"
+    decimal_money: bool = False
     run_token: str = dataclasses.field(default_factory=new_token)
 
     def path(self, name: str) -> str:
@@ -219,7 +220,7 @@ def warehouse_load(spark: SparkSession, r: Refresh) -> DataFrame:
     spark.catalog.setCurrentDatabase(r.database)
     staging = warehouse.load_typed_table(
         spark, _read(spark, r, "transactions"), "stg_order_items", r.path("warehouse/stg_order_items"),
-        order_extract.CANONICAL_SCHEMA,
+        warehouse.staging_schema(r.decimal_money),
     )
     fact = warehouse.promote_order_items(staging).withColumn("order_month", F.trunc("order_dt", "month"))
     warehouse.load_typed_table(

@@ -285,3 +285,14 @@ def test_governance_salted_join_matches_broadcast(spark, monkeypatch):
     decided = governance.audit_access(reqs, grants, labels)
     assert "BroadcastHashJoin" not in decided._jdf.queryExecution().executedPlan().toString()
     assert small == sorted(decided.collect())
+
+
+def test_decimal_staging_dialect(spark):
+    from pyspark.sql import types as T
+
+    tx = lines(spark, {"sales": 12.5, "product_price": 9.99})
+    typed = warehouse.conform(tx, warehouse.staging_schema(decimal_money=True))
+    assert typed.schema["sales"].dataType == T.DecimalType(14, 2)
+    assert typed.schema["product_price"].dataType == T.DecimalType(12, 2)
+    assert str(typed.first()["sales"]) == "12.50" and str(typed.first()["product_price"]) == "9.99"
+    assert warehouse.staging_schema() == warehouse.conform(tx, warehouse.staging_schema()).schema

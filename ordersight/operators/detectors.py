@@ -177,27 +177,22 @@ def week_over_week_change(wk: DataFrame, keys: tuple[str, ...] = ("category_name
 def robust_zscore(tx: DataFrame, column: str = "order_item_total", approx: bool = False) -> DataFrame:
     """Robust z-score of a column against its median and median absolute deviation over all rows.
 
-    A zero MAD becomes 1e-9. The median and MAD are two global aggregates (one row each) that are
-    joined back as a one-row broadcast. ``approx=True`` uses ``percentile_approx`` for inputs whose
-    distinct values are too many for an exact median.
+    A zero MAD becomes 1e-9. The median and the MAD are global aggregates computed in parallel;
+    only those two numbers come back to the driver, and they enter the scoring projection as
+    literals. ``approx=True`` uses ``percentile_approx`` for columns with too many distinct values
+    for an exact median.
     """
     x = F.col(column)
 
     def median(c: Column) -> Column:
         return F.percentile_approx(c, 0.5, 100000) if approx else F.percentile(c, 0.5)
 
-    med = tx.agg(median(x).alias("_med"))
-    with_med = tx.crossJoin(F.broadcast(med))
-    mad = with_med.agg(median(F.abs(x - F.col("_med"))).alias("_mad"))
-    scale = F.when(F.col("_mad") == 0, F.lit(1e-9)).otherwise(F.col("_mad"))
-    return (
-        with_med.crossJoin(F.broadcast(mad))
-        .select(
-            "order_item_id",
-            x,
-            (F.lit(0.6745) * (x - F.col("_med")) / scale).alias("z"),
-        )
-    )
+    med = tx.agg(median(x)).first()[0]
+    if med is None:
+        return tx.select("order_item_id", x, F.lit(None).cast("double").alias("z"))
+    mad = tx.agg(median(F.abs(x - F.lit(med)))).first()[0]
+    scale = 1e-9 if not mad else float(mad)
+    return tx.select("order_item_id", x, (F.lit(0.6745) * (x - F.lit(float(med))) / F.lit(scale)).alias("z"))
 
 
 # Reference SQL (DuckDB) of the detectors: line detectors over ``lines``, demand detectors over

@@ -21,6 +21,7 @@ from ordersight.functions.columns import (
     round_half_even,
     ship_delay,
 )
+from ordersight.functions.frames import combine_single_rows
 from ordersight.functions.routing import severity_rank
 
 
@@ -111,10 +112,7 @@ def kpi_summary(tx: DataFrame, wk: DataFrame) -> DataFrame:
         F.count_distinct("category_name").alias("categories"),
     )
     weeks = wk.agg(F.count_distinct("week").alias("weeks_covered"))
-    # both sides are single-row global aggregates, so the cross join is 1 x 1
-    return lines.crossJoin(weeks).select(
-        "total_revenue", "total_orders", "overall_otif_pct", "categories", "weeks_covered"
-    )
+    return combine_single_rows(lines, weeks)
 
 
 def executive_kpi_scorecard(tx: DataFrame) -> DataFrame:
@@ -384,13 +382,11 @@ def sla_overview(
     worst = per_category.agg(
         F.min_by(F.struct("category_name", "_delay"), F.struct(-F.col("_delay"), F.col("category_name"))).alias("_w")
     )
-    return overall.crossJoin(worst).select(
-        "lines",
-        "avg_delay_days",
-        "late_lines",
+    worst = worst.select(
         F.col("_w.category_name").alias("worst_category"),
         round_half_away(F.col("_w._delay"), 2).alias("worst_category_delay"),
     )
+    return combine_single_rows(overall, worst)
 
 
 MONTHLY_REVENUE_SERIES_SQL = f"""

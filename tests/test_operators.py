@@ -296,3 +296,41 @@ def test_decimal_staging_dialect(spark):
     assert typed.schema["product_price"].dataType == T.DecimalType(12, 2)
     assert str(typed.first()["sales"]) == "12.50" and str(typed.first()["product_price"]) == "9.99"
     assert warehouse.staging_schema() == warehouse.conform(tx, warehouse.staging_schema()).schema
+
+
+_ALERT_SCHEMA = "issue string, key string, detail string, severity string, route_to string"
+
+
+def test_alert_posture_ties_and_empty(spark):
+    from ordersight.operators import insights
+
+    rows = [("sla_breach", "1", "d", "high", "Logistics"), ("cost_spike", "2", "d", "critical", "Finance Ops"),
+            ("missing_values", "3", "d", "medium", "Data Engineering"), ("missing_values", "4", "d", "medium", "Data Engineering"),
+            ("sla_breach", "5", "d", "high", "Logistics")]
+    got = insights.alert_posture(spark.createDataFrame(rows, _ALERT_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(5, 1, 2, "Data Engineering", "missing_values")]
+    empty = insights.alert_posture(spark.createDataFrame([], _ALERT_SCHEMA)).collect()
+    assert [tuple(r) for r in empty] == [(0, 0, 0, None, None)]
+
+
+def test_kpi_target_status(spark):
+    from ordersight.operators import insights
+
+    kpi = spark.createDataFrame([(1.0, 1, 86.0, 1, 1)], "total_revenue double, total_orders long, overall_otif_pct double, categories long, weeks_covered long")
+    acc = spark.createDataFrame([("A", 31.0), ("B", 10.0), ("C", None)], "category_name string, WMAPE_pct double")
+    alerts = spark.createDataFrame([("sla_breach", "1", "d", "high", "Logistics")], _ALERT_SCHEMA)
+    got = {r["kpi"]: (r["value"], r["target"], r["met"]) for r in insights.kpi_target_status(kpi, acc, alerts).collect()}
+    assert got == {"otif_pct": (86.0, ">= 85", True), "wmape_watchlist": (1.0, "= 0", False), "critical_alerts": (0.0, "= 0", True)}
+
+
+def test_forecast_health_and_leaderboard(spark):
+    from ordersight.operators import insights
+
+    acc = spark.createDataFrame([("B", 10.0, -1.0, 5.0), ("A", 10.0, 3.0, 5.0), ("C", 50.0, None, 9.0)],
+                                "category_name string, WMAPE_pct double, bias_pct double, MAPE_pct double")
+    health = insights.forecast_health(acc).first()
+    assert (health["best_category"], health["worst_category"]) == ("A", "C")
+    board = [r["category_name"] for r in insights.forecast_leaderboard(acc, by="abs_bias", k=2).collect()]
+    assert board == ["B", "A"]
+    assert [r["rank"] for r in insights.forecast_leaderboard(acc).collect()] == [1, 2, 3]
+    assert insights.forecast_health(acc.limit(0)).count() == 0

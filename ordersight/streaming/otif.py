@@ -70,9 +70,10 @@ def stream_daily_otif(
         write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), clock_path, batch_id)
         if clock is None:
             return
+        # day D closes once the clock reaches midnight of D + 8, i.e. D <= date(clock - 8 days)
         last_closed = (clock - dt.timedelta(days=CLOSE_AFTER_DAYS)).date()
         all_counts = read_batches(spark, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") <= batch_id)
-        closed = all_counts.where(F.col("order_day") < F.lit(last_closed)).groupBy("order_day").agg(
+        closed = all_counts.where(F.col("order_day") <= F.lit(last_closed)).groupBy("order_day").agg(
             F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines")
         )
         done = read_batches(spark, emitted_path)

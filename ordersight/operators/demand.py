@@ -106,7 +106,7 @@ def planned_weekly_demand(tx: DataFrame, seed: int = 42, shocks: int = 6) -> Dat
     return add_inventory_position(wk, seed=seed)
 
 
-# Reference SQL (DuckDB): weekly demand over ``tx``, and the planning chain over ``wk``.
+# Expected-result SQL (DuckDB): weekly demand over ``tx``, and the planning chain over ``wk``.
 def _u(salt: str, alias: str = "") -> str:
     from ordersight.functions.columns import hash_uniform_sql
 

@@ -195,7 +195,7 @@ def robust_zscore(tx: DataFrame, column: str = "order_item_total", approx: bool
     return tx.select("order_item_id", x, (F.lit(0.6745) * (x - F.lit(float(med))) / F.lit(scale)).alias("z"))
 
 
-# Reference SQL (DuckDB) of the detectors: line detectors over ``lines``, demand detectors over
+# Expected-result SQL (DuckDB) of the detectors: line detectors over ``lines``, demand detectors over
 # ``wk``, routing over ``alerts_raw``.
 DETECT_SLA_BREACHES_SQL = """
 SELECT 'sla_breach' AS issue, CAST(order_item_id AS VARCHAR) AS key,

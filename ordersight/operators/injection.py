@@ -144,7 +144,7 @@ def injection_manifest(faulted: DataFrame, weekly: DataFrame | None = None) -> D
     return items.distinct()
 
 
-# Reference SQL (DuckDB) of the augment chain over a relation ``tx`` of standardized lines.
+# Expected-result SQL (DuckDB) of the augment chain over a relation ``tx`` of standardized lines.
 _ID = "CAST(order_item_id AS VARCHAR)"
 _ID_COPY = "CAST(order_item_id AS VARCHAR) || '|' || CAST(copy AS VARCHAR)"
 

@@ -224,7 +224,7 @@ def cost_spike_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the marts over a relation ``tx`` of standardized lines, or ``wk`` of
+# Expected-result SQL (DuckDB) of the marts over a relation ``tx`` of standardized lines, or ``wk`` of
 # weekly demand; tests compare each mart with it.
 _SHARE_SQL = "CAST(count_if(coalesce(ship_days_actual <= ship_days_scheduled, false)) AS DOUBLE) / count(*)"
 _MONEY_SQL = "CAST(sum(CAST({c} AS DECIMAL(28,6))) AS DOUBLE)"

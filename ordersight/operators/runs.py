@@ -89,6 +89,32 @@ def stage_reliability(log: DataFrame) -> DataFrame:
     )
 
 
+def stage_reliability_trend(log: DataFrame) -> DataFrame:
+    """Per stage and month of the stage start: runs, failures, failure % and 95th-percentile seconds."""
+    lines = distinct_stage_lines(log).withColumn("month", F.trunc(F.col("started_at").cast("date"), "month"))
+    return (
+        lines.groupBy("stage", "month")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_if(F.col("status") == "FAILED").alias("failures"),
+            F.percentile("seconds", 0.95).alias("p95_seconds"),
+        )
+        .withColumn("failure_pct", round_half_even(F.col("failures") / F.col("runs") * 100, 2))
+        .select("stage", "month", "runs", "failures", "failure_pct", "p95_seconds")
+        .orderBy("stage", "month")
+    )
+
+
+STAGE_RELIABILITY_TREND_SQL = """
+WITH l AS (SELECT DISTINCT ON (run_id, stage) * FROM refresh_runs)
+SELECT stage, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS runs,
+       count_if(status = 'FAILED') AS failures,
+       round_even(count_if(status = 'FAILED') / count(*) * 100 * 100, 0) / 100 AS failure_pct,
+       quantile_cont(seconds, 0.95) AS p95_seconds
+FROM l GROUP BY 1, 2
+"""
+
+
 RUN_HISTORY_SQL = """
 WITH l AS (SELECT DISTINCT ON (run_id, stage) * FROM refresh_runs)
 SELECT run_id, min(started_at) AS started_at, count(*) AS stages,

@@ -150,7 +150,7 @@ def recall_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.recall_gate(detection_scorecard(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, over a view ``order_lines`` of the landed extract.
+# Expected-result SQL (DuckDB) of the jobs above, over a view ``order_lines`` of the landed extract.
 
 _LINES = ("tx", _TX)
 _FAULTED = ("faulted", _i.FAULTED_LINES_SQL)

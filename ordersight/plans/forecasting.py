@@ -65,7 +65,7 @@ def backtest_by_series_key(
     return bt.join(acc, list(keys)).select(*keys, "week", "actual", "predicted", "WMAPE_pct")
 
 
-# Reference SQL (DuckDB) of the seasonal-naive jobs over a view ``order_lines``.
+# Expected-result SQL (DuckDB) of the seasonal-naive jobs over a view ``order_lines``.
 _SERIES_SQL = """
 WITH w AS (
   SELECT category_name, CAST(date_trunc('week', order_date) AS DATE) AS week, coalesce(sum(quantity), 0) AS y

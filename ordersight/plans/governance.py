@@ -38,6 +38,10 @@ def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stage_reliability(read_table(spark, data_dir, "refresh_runs"))
 
 
+def stage_reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.stage_reliability_trend(read_table(spark, data_dir, "refresh_runs"))
+
+
 GOVERNED_ACCESS_AUDIT_SQL = """
 SELECT r.request_id, CAST(r.requested_at AS TIMESTAMP) AS "timestamp", r.user_name AS "user", r.role, r.dataset,
        coalesce(l.confidentiality, 'internal') AS confidentiality,
@@ -56,3 +60,4 @@ FROM ({GOVERNED_ACCESS_AUDIT_SQL}) GROUP BY role
 
 RUN_HISTORY_SQL = runs.RUN_HISTORY_SQL
 STAGE_RELIABILITY_SQL = runs.STAGE_RELIABILITY_SQL
+STAGE_RELIABILITY_TREND_SQL = runs.STAGE_RELIABILITY_TREND_SQL

@@ -23,6 +23,6 @@ def standardized_lines(spark: SparkSession, data_dir: str, with_extract: bool =
 
 
 def with_relations(select_sql: str, *relations: tuple[str, str]) -> str:
-    """Compose reference SQL: ``WITH name AS (sql), ... <select_sql>``, in the order given."""
+    """Compose expected-result SQL: ``WITH name AS (sql), ... <select_sql>``, in the order given."""
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in relations)
     return f"WITH {ctes}\nSELECT * FROM ({select_sql})"

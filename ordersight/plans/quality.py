@@ -52,6 +52,17 @@ def run_quality_matrix(
     return quality.quality_matrix(_this_run(spark, log_path, run_ts))
 
 
+def _as_of_end_of_extract(tx: DataFrame) -> dt.datetime:
+    last = tx.agg(F.max("extracted_at")).first()[0]
+    return (last or dt.datetime(1970, 1, 1)).replace(hour=23, minute=59, second=59, microsecond=999999)
+
+
+def quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate failure rates per extraction month, judged as of the end of the last extraction day."""
+    tx = standardized_lines(spark, data_dir, with_extract=True)
+    return quality.quality_drift(tx, _as_of_end_of_extract(tx))
+
+
 def quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality matrix across the extract files of ``data_dir``.
 
@@ -59,6 +70,4 @@ def quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     moment the extract was complete.
     """
     tx = standardized_lines(spark, data_dir, with_extract=True)
-    last = tx.agg(F.max("extracted_at")).first()[0]
-    as_of = (last or dt.datetime(1970, 1, 1)).replace(hour=23, minute=59, second=59, microsecond=999999)
-    return run_quality_matrix(spark, tx, output_path(spark, QUALITY_LOG), as_of)
+    return run_quality_matrix(spark, tx, output_path(spark, QUALITY_LOG), _as_of_end_of_extract(tx))

@@ -39,7 +39,7 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.late_delivery_risk(standardized_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the marts above, over a view ``order_lines`` of the landed extract.
+# Expected-result SQL (DuckDB) of the marts above, over a view ``order_lines`` of the landed extract.
 
 OTIF_BY_REGION_SQL = _with(kpis.OTIF_BY_REGION_SQL, ("tx", _TX))
 MONTHLY_OTIF_SQL = _with(kpis.MONTHLY_OTIF_SQL, ("tx", _TX))

@@ -187,7 +187,7 @@ def ingest_profile(tx: DataFrame) -> DataFrame:
 
 
 # Standardized order lines in DuckDB SQL over a view ``order_lines`` of the landed extract; tests
-# use it as the starting point of every reference query.
+# use it as the starting point of every expected-result query.
 STANDARDIZED_LINES_SQL = r"""
 SELECT
   order_id, order_item_id,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL on the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL on the same tables."""
 
 import pytest
 
@@ -18,6 +18,6 @@ def _pairs():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", list(_pairs()))
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, sql))

@@ -334,3 +334,19 @@ def test_forecast_health_and_leaderboard(spark):
     assert board == ["B", "A"]
     assert [r["rank"] for r in insights.forecast_leaderboard(acc).collect()] == [1, 2, 3]
     assert insights.forecast_health(acc.limit(0)).count() == 0
+
+
+def test_quality_drift_sums_to_the_whole_table(spark, data_root):
+    from ordersight.plans import quality as quality_jobs
+    from ordersight.plans.inputs import standardized_lines
+
+    data_dir = f"{data_root}/odd"
+    drift = quality_jobs.quality_drift(spark, data_dir)
+    tx = standardized_lines(spark, data_dir, with_extract=True)
+    totals = {r["check"]: (r["failed_rows"], r["total_rows"]) for r in drift.groupBy("check").agg(
+        F.sum("failed_rows").alias("failed_rows"), F.sum("total_rows").alias("total_rows")).collect()}
+    whole = _report(spark, tx, as_of=dt.datetime(2100, 1, 1))
+    for check in ("critical_nulls", "non_positive_quantity", "negative_sales", "implausible_ship_days", "ship_before_order",
+                  "sales_price_qty_mismatch"):
+        assert totals[check] == (whole[check]["failed_rows"], whole[check]["total_rows"])
+    assert totals["duplicate_order_items"][0] <= whole["duplicate_order_items"]["failed_rows"]

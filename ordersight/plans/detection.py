@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordersight.operators import demand, detectors, injection, kpis, scoring
 from ordersight.plans.inputs import standardized_lines

@@ -224,10 +224,10 @@ COST_SPIKE_ALERTS_SQL = _with(
     ("lines", "SELECT * FROM tx"),
     ("c", _d.DETECT_COST_SPIKES_SQL),
 )
+# The relations that end in ``alerts``: every detector's alerts, routed.
+ROUTED_ALERT_RELATIONS = (*_ALERTS, ("alerts", _d.ROUTE_SQL))
 ALERT_SUMMARY_SQL = _with(
-    "SELECT severity, route_to, issue, count(*) AS alerts FROM alerts GROUP BY 1, 2, 3",
-    *_ALERTS,
-    ("alerts", _d.ROUTE_SQL),
+    "SELECT severity, route_to, issue, count(*) AS alerts FROM alerts GROUP BY 1, 2, 3", *ROUTED_ALERT_RELATIONS
 )
 DETECTION_SCORECARD_SQL = _with(
     _s.DETECTION_SCORECARD_SQL,

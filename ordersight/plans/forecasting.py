@@ -124,3 +124,27 @@ OVERALL_FORECAST_ACCURACY_SQL = with_relations(
     ("s", _SERIES_SQL),
     ("bt", _BACKTEST_SQL),
 )
+
+SELECT_FORECAST_MODEL_SQL = with_relations(
+    """SELECT category_name, CAST(fold AS INTEGER) AS fold, CAST(n AS BIGINT) AS n,
+       CASE WHEN n >= 104 THEN 'holt_winters' ELSE 'seasonal_naive' END AS model_used
+    FROM (SELECT category_name, unnest([1, 2, 3]) AS fold, unnest([len - 12, len - 8, len - 4]) AS n
+          FROM (SELECT category_name, count(*) AS len FROM s GROUP BY 1))""",
+    ("tx", STANDARDIZED_LINES_SQL),
+    ("s", _SERIES_SQL),
+)
+
+FORECAST_SEASONAL_NAIVE_SQL = with_relations(
+    """WITH L AS (SELECT category_name, count(*) AS n, max(week) AS last_week FROM s GROUP BY 1),
+    st AS (SELECT L.category_name, L.n, L.last_week,
+                  avg(CASE WHEN s.idx >= L.n // 2 THEN s.y END) AS late,
+                  avg(CASE WHEN s.idx < L.n // 2 THEN s.y END) AS early
+           FROM L JOIN s USING (category_name) GROUP BY 1, 2, 3),
+    p AS (SELECT *, CASE WHEN n >= 52 THEN 52 ELSE greatest(4, n // 2) END AS per,
+                 (late - early) / greatest(n // 2, 1) AS slope, unnest(range(1, 5)) AS h FROM st)
+    SELECT p.category_name, CAST(p.h AS INTEGER) AS h, CAST(p.last_week + INTERVAL (7 * p.h) DAY AS DATE) AS week,
+           greatest(0, s.y + p.slope * p.h) AS predicted
+    FROM p JOIN s ON s.category_name = p.category_name AND s.idx = p.n - p.per + (p.h - 1) % p.per""",
+    ("tx", STANDARDIZED_LINES_SQL),
+    ("s", _SERIES_SQL),
+)

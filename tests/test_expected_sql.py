@@ -2,10 +2,10 @@
 
 import pytest
 
-from ordersight.plans import detection, forecasting, governance, reports, warehouse
+from ordersight.plans import detection, forecasting, governance, insight, quality, reports, warehouse
 from tests.oracle import assert_same_rows, duck_rows
 
-MODULES = [reports, detection, forecasting, governance, warehouse]
+MODULES = [reports, detection, forecasting, governance, warehouse, insight, quality]
 
 
 def _pairs():

@@ -139,3 +139,13 @@ def expand_counts(df, count_col: str, first: int = 1, chunk: int = EXPANSION_CHU
     big_rows = pieces.withColumn(occ, F.explode(F.sequence(lo, hi))).drop("_chunk")
     out = small_rows.unionByName(big_rows)
     return out if occurrence else out.drop(occ)
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles through decimal(38,12): the total does not depend on row order or partitioning."""
+    return F.sum(col.cast("decimal(38,12)")).cast("double")
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean through :func:`exact_sum` (NULL when there is no value)."""
+    return F.try_divide(exact_sum(col), F.count(col).cast("double"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersight.functions.columns import round_half_even
+from ordersight.functions.columns import exact_mean, exact_sum, round_half_even
 from ordersight.operators import models
 
 # The model code travels with each task (pickled by value), so Python workers need no install.
@@ -118,8 +118,8 @@ def seasonal_naive(series: DataFrame, folds: DataFrame, horizon: int = 4, keys:
     train = series.join(f, list(keys)).where(F.col("idx") < F.col("n"))
     m = (F.col("n") / 2).cast("bigint")
     stats = train.groupBy(*keys, "fold", "n").agg(
-        F.avg(F.when(F.col("idx") >= m, F.col("y"))).alias("_late"),
-        F.avg(F.when(F.col("idx") < m, F.col("y"))).alias("_early"),
+        exact_mean(F.when(F.col("idx") >= m, F.col("y"))).alias("_late"),
+        exact_mean(F.when(F.col("idx") < m, F.col("y"))).alias("_early"),
     )
     p = F.when(F.col("n") >= 52, F.lit(52)).otherwise(F.greatest(F.lit(4), (F.col("n") / 2).cast("bigint")))
     slope = (F.col("_late") - F.col("_early")) / F.greatest(m, F.lit(1))
@@ -247,9 +247,9 @@ def _accuracy_aggs() -> list[Column]:
     a, p = F.col("actual"), F.col("predicted")
     positive = a > 0
     return [
-        round_half_even(F.avg(F.when(positive, F.abs(a - p) / a * 100)), 2).alias("MAPE_pct"),
-        round_half_even(F.sum(F.abs(a - p)) / F.greatest(F.sum(a), F.lit(1e-9)) * 100, 2).alias("WMAPE_pct"),
-        round_half_even(F.avg(F.when(positive, (p - a) / a * 100)), 2).alias("bias_pct"),
+        round_half_even(exact_mean(F.when(positive, F.abs(a - p) / a * 100)), 2).alias("MAPE_pct"),
+        round_half_even(exact_sum(F.abs(a - p)) / F.greatest(exact_sum(a), F.lit(1e-9)) * 100, 2).alias("WMAPE_pct"),
+        round_half_even(exact_mean(F.when(positive, (p - a) / a * 100)), 2).alias("bias_pct"),
     ]
 
 
@@ -272,9 +272,9 @@ def overall_forecast_accuracy(bt: DataFrame) -> DataFrame:
     """WMAPE and MAPE pooled over every backtest row, with the row count."""
     a, p = F.col("actual"), F.col("predicted")
     return bt.agg(
-        round_half_even(F.sum(F.abs(a - p)) / F.greatest(F.coalesce(F.sum(a), F.lit(0.0)), F.lit(1e-9)) * 100, 2).alias(
-            "WMAPE_pct"
-        ),
-        round_half_even(F.avg(F.when(a > 0, F.abs(a - p) / a * 100)), 2).alias("MAPE_pct"),
+        round_half_even(
+            exact_sum(F.abs(a - p)) / F.greatest(F.coalesce(exact_sum(a), F.lit(0.0)), F.lit(1e-9)) * 100, 2
+        ).alias("WMAPE_pct"),
+        round_half_even(exact_mean(F.when(a > 0, F.abs(a - p) / a * 100)), 2).alias("MAPE_pct"),
         F.count(F.lit(1)).alias("rows"),
     )

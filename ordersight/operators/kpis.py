@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.columns import (
+    exact_mean,
     money_sum,
     month_start,
     on_time,
@@ -184,7 +185,7 @@ def plan_accuracy_by_month(wk: DataFrame) -> DataFrame:
             total.alias("actual_units"),
             F.sum(f).alias("forecast_units"),
             round_half_away(F.when(total != 0, F.sum(F.abs(d - f)) / total * 100), 2).alias("wmape_pct"),
-            round_half_away(F.avg(F.when(d != 0, (f - d) / d * 100)), 2).alias("bias_pct"),
+            round_half_away(exact_mean(F.when(d != 0, (f - d) / d * 100)), 2).alias("bias_pct"),
         )
         .orderBy("category_name", "month")
     )
@@ -302,8 +303,8 @@ SELECT category_name, CAST(date_trunc('month', week) AS DATE) AS month,
        count(*) AS weeks, sum(demand_units) AS actual_units, sum(forecast_units) AS forecast_units,
        round(CASE WHEN sum(demand_units) <> 0
                   THEN sum(abs(demand_units - forecast_units)) / sum(demand_units) * 100 END * 100) / 100 AS wmape_pct,
-       round(avg(CASE WHEN demand_units <> 0
-                      THEN (forecast_units - demand_units) / demand_units * 100 END) * 100) / 100 AS bias_pct
+       round((CAST(sum(CAST(CASE WHEN demand_units <> 0 THEN (forecast_units - demand_units) / demand_units * 100 END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN demand_units <> 0 THEN (forecast_units - demand_units) / demand_units * 100 END)) * 100) / 100
+         AS bias_pct
 FROM wk GROUP BY 1, 2
 """
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.columns import month_start, round_half_even, ship_delay
+from ordersight.functions.columns import exact_mean, month_start, round_half_even, ship_delay
 
 PROFILE_COLUMNS = ["sales", "quantity", "product_price", "ship_days_actual"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -33,7 +33,7 @@ def _profile(tx: DataFrame, columns: list[str], approx: bool) -> DataFrame:
         )
         aggs += [
             F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
+            exact_mean(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
             q.alias(f"q{i}"),
@@ -100,7 +100,7 @@ def approx_ship_delay_quantiles(tx: DataFrame) -> DataFrame:
 
 NUMERIC_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS "column", count({c}) AS count,
-       round_even(avg({c}) * 100, 0) / 100 AS mean, round_even(stddev_samp({c}) * 100, 0) / 100 AS std,
+       round_even(CAST(sum(CAST({c} AS DECIMAL(38,12))) AS DOUBLE) / count({c}) * 100, 0) / 100 AS mean, round_even(stddev_samp({c}) * 100, 0) / 100 AS std,
        round_even(min({c}) * 100, 0) / 100 AS min,
        round_even(quantile_cont({c}, 0.25) * 100, 0) / 100 AS p25,
        round_even(quantile_cont({c}, 0.5) * 100, 0) / 100 AS p50,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.columns import round_half_even
+from ordersight.functions.columns import exact_mean, round_half_even
 
 # Stages of a refresh, in run order.
 STAGES = [
@@ -73,7 +73,7 @@ def stage_reliability(log: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("runs"),
             F.count_if(F.col("status") == "FAILED").alias("failures"),
-            F.avg("seconds").alias("_mean"),
+            exact_mean(F.col("seconds")).alias("_mean"),
             F.percentile("seconds", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
         )
         .select(
@@ -131,7 +131,7 @@ STAGE_RELIABILITY_SQL = """
 WITH l AS (SELECT DISTINCT ON (run_id, stage) * FROM refresh_runs)
 SELECT stage, count(*) AS runs, count_if(status = 'FAILED') AS failures,
        round_even(count_if(status = 'FAILED') / count(*) * 100 * 100, 0) / 100 AS failure_pct,
-       round_even(avg(seconds) * 100, 0) / 100 AS mean_seconds,
+       round_even((CAST(sum(CAST(seconds AS DECIMAL(38,12))) AS DOUBLE) / count(seconds)) * 100, 0) / 100 AS mean_seconds,
        quantile_cont(seconds, 0.5) AS p50_seconds, quantile_cont(seconds, 0.95) AS p95_seconds
 FROM l GROUP BY stage
 """

@@ -65,39 +65,52 @@ def backtest_by_series_key(
 
 
 # Expected-result SQL (DuckDB) of the seasonal-naive jobs over a view ``order_lines``.
-_SERIES_SQL = """
+def _series_sql(keys: tuple[str, ...] = forecast.KEY) -> str:
+    k = ", ".join(keys)
+    kn = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    return f"""
 WITH w AS (
-  SELECT category_name, CAST(date_trunc('week', order_date) AS DATE) AS week, coalesce(sum(quantity), 0) AS y
-  FROM tx WHERE order_date IS NOT NULL AND sales IS NOT NULL AND category_name IS NOT NULL GROUP BY 1, 2),
-b AS (SELECT *, lead(week) OVER (PARTITION BY category_name ORDER BY week) AS nw,
-             lead(y) OVER (PARTITION BY category_name ORDER BY week) AS ny,
-             min(week) OVER (PARTITION BY category_name) AS first_week,
-             max(week) OVER (PARTITION BY category_name) AS last_week FROM w),
+  SELECT {k}, CAST(date_trunc('week', order_date) AS DATE) AS week, coalesce(sum(quantity), 0) AS y
+  FROM tx WHERE order_date IS NOT NULL AND sales IS NOT NULL AND {kn} GROUP BY ALL),
+b AS (SELECT *, lead(week) OVER (PARTITION BY {k} ORDER BY week) AS nw,
+             lead(y) OVER (PARTITION BY {k} ORDER BY week) AS ny,
+             min(week) OVER (PARTITION BY {k}) AS first_week,
+             max(week) OVER (PARTITION BY {k}) AS last_week FROM w),
 g AS (SELECT *, coalesce(CAST(datediff('day', week, nw) / 7 AS INTEGER), 1) AS gap FROM b
       WHERE datediff('day', first_week, last_week) / 7 + 1 >= 16),
-e AS (SELECT category_name, week, y, ny, gap, first_week, unnest(range(0, gap)) AS j FROM g)
-SELECT category_name, CAST(week + INTERVAL (7 * j) DAY AS DATE) AS week,
+e AS (SELECT {k}, week, y, ny, gap, first_week, unnest(range(0, gap)) AS j FROM g)
+SELECT {k}, CAST(week + INTERVAL (7 * j) DAY AS DATE) AS week,
        CAST(datediff('day', first_week, CAST(week + INTERVAL (7 * j) DAY AS DATE)) / 7 AS BIGINT) AS idx,
        CASE WHEN j = 0 THEN y ELSE y + (ny - y) * j / gap END AS y, j > 0 AS filled
 FROM e
 """
 
-_BACKTEST_SQL = """
-WITH L AS (SELECT category_name, count(*) AS len FROM s GROUP BY 1),
-f AS (SELECT category_name, len, unnest([len - 12, len - 8, len - 4]) AS n FROM L),
-st AS (SELECT f.category_name, f.n, f.len,
-              avg(CASE WHEN s.idx >= f.n // 2 THEN s.y END) AS late,
-              avg(CASE WHEN s.idx < f.n // 2 THEN s.y END) AS early
-       FROM f JOIN s ON s.category_name = f.category_name AND s.idx < f.n GROUP BY 1, 2, 3),
+
+def _backtest_sql(keys: tuple[str, ...] = forecast.KEY) -> str:
+    k = ", ".join(keys)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{c} = {b}.{c}" for c in keys)
+
+    return f"""
+WITH L AS (SELECT {k}, count(*) AS len FROM s GROUP BY ALL),
+f AS (SELECT {k}, len, unnest([len - 12, len - 8, len - 4]) AS n FROM L),
+st AS (SELECT {", ".join("f." + c for c in keys)}, f.n, f.len,
+              (CAST(sum(CAST(CASE WHEN s.idx >= f.n // 2 THEN s.y END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN s.idx >= f.n // 2 THEN s.y END)) AS late,
+              (CAST(sum(CAST(CASE WHEN s.idx < f.n // 2 THEN s.y END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN s.idx < f.n // 2 THEN s.y END)) AS early
+       FROM f JOIN s ON {on("s", "f")} AND s.idx < f.n GROUP BY ALL),
 p AS (SELECT *, CASE WHEN n >= 52 THEN 52 ELSE greatest(4, n // 2) END AS per,
              (late - early) / greatest(n // 2, 1) AS slope, unnest(range(1, 5)) AS h FROM st),
-q AS (SELECT p.*, s.y AS ysrc FROM p JOIN s ON s.category_name = p.category_name
-      AND s.idx = p.n - p.per + (p.h - 1) % p.per)
+q AS (SELECT p.*, s.y AS ysrc FROM p JOIN s ON {on("s", "p")} AND s.idx = p.n - p.per + (p.h - 1) % p.per)
 SELECT a.week, a.y AS actual, round_even(greatest(0, q.ysrc + q.slope * q.h) * 10, 0) / 10 AS predicted,
-       q.category_name, 'seasonal_naive' AS model_used, q.len AS weeks_history
-FROM q JOIN s a ON a.category_name = q.category_name AND a.idx = q.n + q.h - 1
+       {", ".join("q." + c for c in keys)}, 'seasonal_naive' AS model_used, q.len AS weeks_history
+FROM q JOIN s a ON {on("a", "q")} AND a.idx = q.n + q.h - 1
 """
 
+
+_SERIES_SQL = _series_sql()
+_BACKTEST_SQL = _backtest_sql()
+
 REGULARIZE_WEEKLY_SQL = with_relations(_SERIES_SQL, ("tx", STANDARDIZED_LINES_SQL))
 WALK_FORWARD_BACKTEST_SQL = with_relations(
     "SELECT week, actual, predicted, category_name, model_used FROM bt",
@@ -107,17 +120,18 @@ WALK_FORWARD_BACKTEST_SQL = with_relations(
 )
 FORECAST_ACCURACY_SQL = with_relations(
     """SELECT category_name, 'seasonal_naive' AS model, max(weeks_history) AS weeks_history, count(*) AS weeks_backtested,
-       round_even(avg(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END) * 100, 0) / 100 AS MAPE_pct,
-       round_even(sum(abs(actual - predicted)) / greatest(sum(actual), 1e-9) * 100 * 100, 0) / 100 AS WMAPE_pct,
-       round_even(avg(CASE WHEN actual > 0 THEN (predicted - actual) / actual * 100 END) * 100, 0) / 100 AS bias_pct
+       round_even((CAST(sum(CAST(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END)) * 100, 0) / 100 AS MAPE_pct,
+       round_even(CAST(sum(CAST(abs(actual - predicted) AS DECIMAL(38,12))) AS DOUBLE) / greatest(CAST(sum(CAST(actual AS DECIMAL(38,12))) AS DOUBLE), 1e-9) * 100 * 100, 0) / 100 AS WMAPE_pct,
+       round_even((CAST(sum(CAST(CASE WHEN actual > 0 THEN (predicted - actual) / actual * 100 END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN actual > 0 THEN (predicted - actual) / actual * 100 END)) * 100, 0) / 100 AS bias_pct
     FROM bt GROUP BY 1""",
     ("tx", STANDARDIZED_LINES_SQL),
     ("s", _SERIES_SQL),
     ("bt", _BACKTEST_SQL),
 )
 OVERALL_FORECAST_ACCURACY_SQL = with_relations(
-    """SELECT round_even(sum(abs(actual - predicted)) / greatest(coalesce(sum(actual), 0), 1e-9) * 100 * 100, 0) / 100 AS WMAPE_pct,
-       round_even(avg(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END) * 100, 0) / 100 AS MAPE_pct,
+    """SELECT round_even(CAST(sum(CAST(abs(actual - predicted) AS DECIMAL(38,12))) AS DOUBLE) / greatest(coalesce(CAST(sum(CAST(actual AS DECIMAL(38,12))) AS DOUBLE), 0), 1e-9) * 100 * 100, 0) / 100
+         AS WMAPE_pct,
+       round_even((CAST(sum(CAST(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual * 100 END)) * 100, 0) / 100 AS MAPE_pct,
        count(*) AS rows
     FROM bt""",
     ("tx", STANDARDIZED_LINES_SQL),
@@ -137,8 +151,8 @@ SELECT_FORECAST_MODEL_SQL = with_relations(
 FORECAST_SEASONAL_NAIVE_SQL = with_relations(
     """WITH L AS (SELECT category_name, count(*) AS n, max(week) AS last_week FROM s GROUP BY 1),
     st AS (SELECT L.category_name, L.n, L.last_week,
-                  avg(CASE WHEN s.idx >= L.n // 2 THEN s.y END) AS late,
-                  avg(CASE WHEN s.idx < L.n // 2 THEN s.y END) AS early
+                  (CAST(sum(CAST(CASE WHEN s.idx >= L.n // 2 THEN s.y END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN s.idx >= L.n // 2 THEN s.y END)) AS late,
+                  (CAST(sum(CAST(CASE WHEN s.idx < L.n // 2 THEN s.y END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN s.idx < L.n // 2 THEN s.y END)) AS early
            FROM L JOIN s USING (category_name) GROUP BY 1, 2, 3),
     p AS (SELECT *, CASE WHEN n >= 52 THEN 52 ELSE greatest(4, n // 2) END AS per,
                  (late - early) / greatest(n // 2, 1) AS slope, unnest(range(1, 5)) AS h FROM st)
@@ -148,3 +162,15 @@ FORECAST_SEASONAL_NAIVE_SQL = with_relations(
     ("tx", STANDARDIZED_LINES_SQL),
     ("s", _SERIES_SQL),
 )
+
+_BY_KEY = ("market", "category_name")
+BACKTEST_BY_SERIES_KEY_SQL = with_relations(
+    """SELECT bt.market, bt.category_name, week, actual, predicted, a.WMAPE_pct
+    FROM bt JOIN (SELECT market, category_name,
+                         round_even(CAST(sum(CAST(abs(actual - predicted) AS DECIMAL(38,12))) AS DOUBLE) / greatest(CAST(sum(CAST(actual AS DECIMAL(38,12))) AS DOUBLE), 1e-9) * 100 * 100, 0) / 100
+                           AS WMAPE_pct
+                  FROM bt GROUP BY 1, 2) a USING (market, category_name)""",
+    ("tx", STANDARDIZED_LINES_SQL),
+    ("s", _series_sql(_BY_KEY)),
+    ("bt", _backtest_sql(_BY_KEY)),
+)

@@ -81,7 +81,9 @@ def load_typed_table(
     the catalog table at it. The previous folder is left in place; nothing is deleted."""
     out = conform(df, schema) if schema is not None else df
     if partition_by:
-        out = out.repartition(*partition_by)
+        # rebalance lets adaptive execution split a large partition value (a busy month) over
+        # several tasks and merge small ones, instead of one task per value
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")

@@ -26,7 +26,7 @@ def promote_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = warehouse.promote_order_items(standardized_lines(spark, data_dir))
     fact = fact.withColumn("order_month", F.trunc("order_dt", "month"))
     path = r.path("warehouse/fact_order_items")
-    fact.repartition("order_month").sortWithinPartitions("category_name", "market").write.mode(
+    fact.hint("rebalance", "order_month").sortWithinPartitions("category_name", "market").write.mode(
         "errorifexists"
     ).partitionBy("order_month").parquet(path)
     return spark.read.parquet(path).select(*FACT_COLUMNS)

@@ -67,4 +67,4 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType | str | N
         )
     rows = reader.parquet(table)
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")

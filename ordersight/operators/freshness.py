@@ -82,7 +82,7 @@ def reextract_status_changes(lines: DataFrame) -> DataFrame:
 
 
 EXTRACT_LATENCY_SQL = """
-SELECT extract_file, count(*) AS lines, count(lat) AS dated_lines, count_if(lat > 7) AS late_lines,
+SELECT extract_file, count(*) AS lines, count(lat) AS dated_lines, coalesce(count_if(lat > 7), 0) AS late_lines,
        round_even(CASE WHEN count(lat) > 0 THEN count_if(lat > 7) / count(lat) * 100 END * 100, 0) / 100 AS late_pct,
        round_even(avg(lat) * 100, 0) / 100 AS mean_latency_days,
        round_even(max(lat) * 100, 0) / 100 AS max_latency_days

@@ -6,6 +6,7 @@ import datetime as dt
 
 from ordersight.sources.order_extract import CANONICAL_SCHEMA
 
+# Values of a made-up order line for tests; they describe no real order or customer.
 DEFAULTS = {
     "order_id": 1,
     "order_item_id": 1,

@@ -13,6 +13,7 @@ from tests.helpers import lines
 
 
 def test_standardize_parses_strips_and_nulls(spark):
+    # deliberately malformed extract text, made up for the test
     raw = spark.createDataFrame(
         [("1/1/2015 2:04", " \ta  b\xa0", "3.0", "NaN"), ("2017-13-45 10:00", "x", "oops", "2.5"), ("N/A", None, None, None)],
         "order_date string, category_name string, ship_days_actual string, sales string",
@@ -194,6 +195,7 @@ def test_demand_shocks_pick_exactly_n(spark):
 
 
 def test_governance_decisions(spark):
+    # made-up users, roles and requests
     grants = spark.createDataFrame([("analyst", "forecast"), ("admin", "*"), ("admin", "*")], "role string, dataset string")
     labels = spark.createDataFrame([("transactions", "confidential")], "dataset string, confidentiality string")
     reqs = spark.createDataFrame(
@@ -209,6 +211,7 @@ def test_governance_decisions(spark):
 
 
 def test_governed_read_logs_before_returning(spark, scratch_dir):
+    # made-up user and grant
     grants = spark.createDataFrame([("analyst", "forecast")], "role string, dataset string")
     labels = spark.createDataFrame([], "dataset string, confidentiality string")
     tables = {"forecast": spark.range(3)}

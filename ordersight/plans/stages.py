@@ -38,6 +38,7 @@ from ordersight.plans.inputs import read_table, table_path
 from ordersight.sources import order_extract
 from ordersight.sources.storage import (
     append_log,
+    export_bi_tables,
     new_token,
     output_path,
     read_stage_table,
@@ -174,16 +175,8 @@ def _exports(spark: SparkSession, r: Refresh) -> dict[str, DataFrame]:
 
 
 def bi_export(spark: SparkSession, r: Refresh) -> DataFrame:
-    """Write the dashboard tables as header CSV folders; returns (export, rows, path)."""
-    exports = _exports(spark, r)
-
-    def write(name: str, df: DataFrame):
-        target = r.path(f"exports/{name}")
-        # marts are a few thousand rows: one CSV file each; alerts stay split by task
-        store_table(df if name == "anomaly_alerts" else df.coalesce(1), target, fmt="csv")
-        return (name, target)
-
-    written = run_concurrently(*[lambda n=n, d=d: write(n, d) for n, d in exports.items()])
+    """Write the dashboard tables as header CSV folders; returns (export, path)."""
+    written = export_bi_tables(_exports(spark, r), r.path("exports"))
     return spark.createDataFrame(written, "export string, path string")
 
 

@@ -128,3 +128,33 @@ def run_concurrently(*jobs):
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(job) for job in jobs]
         return [f.result() for f in futures]
+
+
+def read_table_or_csv(
+    spark: SparkSession, parquet_path: str, csv_path: str, schema: T.StructType
+) -> DataFrame:
+    """Read a stage table from Parquet when it exists, else from header CSV under ``schema``.
+
+    CSV carries no types, so the schema (with its date and timestamp columns) is applied on read.
+    """
+    if path_exists(spark, parquet_path):
+        return spark.read.parquet(parquet_path)
+    return read_stage_table(spark, csv_path, schema=schema, fmt="csv")
+
+
+def export_bi_tables(tables: dict[str, DataFrame | None], out_dir: str, single_file_max_rows: int = 1_000_000) -> list[tuple[str, str]]:
+    """Write each present table as a header CSV folder ``<out_dir>/<name>``; returns (name, path).
+
+    Tables that are absent (None) are skipped. A table proven to hold at most
+    ``single_file_max_rows`` rows is written as one file for dashboard tools; larger ones keep one
+    file per task. The writes run side by side.
+    """
+    present = {name: df for name, df in tables.items() if df is not None}
+
+    def write(name: str, df: DataFrame) -> tuple[str, str]:
+        target = f"{out_dir.rstrip('/')}/{name}"
+        small = df.limit(single_file_max_rows + 1).count() <= single_file_max_rows
+        store_table(df.coalesce(1) if small else df, target, fmt="csv")
+        return name, target
+
+    return run_concurrently(*[lambda n=n, d=d: write(n, d) for n, d in present.items()])

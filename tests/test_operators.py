@@ -353,3 +353,21 @@ def test_quality_drift_sums_to_the_whole_table(spark, data_root):
                   "sales_price_qty_mismatch"):
         assert totals[check] == (whole[check]["failed_rows"], whole[check]["total_rows"])
     assert totals["duplicate_order_items"][0] <= whole["duplicate_order_items"]["failed_rows"]
+
+
+def test_stage_table_round_trips_and_csv_fallback(spark, scratch_dir):
+    from ordersight.sources.order_extract import CANONICAL_SCHEMA
+    from ordersight.sources.storage import export_bi_tables, read_table_or_csv, store_table
+
+    tx = lines(spark, {"sales": None}, {"order_date": dt.datetime(2016, 2, 29, 23, 59)}, {"category_name": "Café & Co"})
+    store_table(tx, f"{scratch_dir}/tx")
+    back = read_table_or_csv(spark, f"{scratch_dir}/tx", f"{scratch_dir}/missing", CANONICAL_SCHEMA)
+    assert back.schema == tx.schema and sorted(back.collect()) == sorted(tx.collect())
+    store_table(tx, f"{scratch_dir}/tx_csv", fmt="csv")
+    from_csv = read_table_or_csv(spark, f"{scratch_dir}/absent", f"{scratch_dir}/tx_csv", CANONICAL_SCHEMA)
+    assert from_csv.schema == tx.schema and sorted(from_csv.collect()) == sorted(tx.collect())
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        store_table(tx, f"{scratch_dir}/tx")
+    written = dict(export_bi_tables({"a": tx, "b": None}, f"{scratch_dir}/exports"))
+    assert list(written) == ["a"]
+    assert spark.read.option("header", True).csv(written["a"]).count() == 3

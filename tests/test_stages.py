@@ -31,8 +31,8 @@ def test_stage_outputs(spark, refreshed):
     assert alerts.where(F.col("issue") == "multivariate_outlier").count() > 0
     verified = spark.read.parquet(r.path("forecast_accuracy"))
     assert verified.count() > 0
-    for name in ("monthly_otif", "category_performance", "kpi_summary", "detection_scorecard"):
-        assert spark.read.option("header", True).csv(r.path(f"exports/{name}")).count() > 0
+    for name in ("monthly_otif", "category_performance", "kpi_summary", "detection_scorecard", "anomaly_alerts"):
+        assert spark.read.option("header", True).csv(f"{r.path('exports')}/{name}").count() > 0
     assert spark.read.parquet(r.path("executive_summary")).count() == 4
 
 

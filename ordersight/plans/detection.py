@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import demand, detectors, injection, kpis, scoring
-from ordersight.plans.inputs import standardized_lines
+from ordersight.plans.inputs import shared_lines, standardized_lines
 from ordersight.operators import detectors as _d
 from ordersight.operators import demand as _w
 from ordersight.operators import injection as _i
@@ -44,8 +44,17 @@ def inject_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return injection.inject_missing_values(tx).select("order_item_id", "copy", "sales", "quantity", "injected")
 
 
+def _detection_inputs(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Faulted lines and shocked weekly demand, both derived from one materialized copy of the lines."""
+    tx = shared_lines(spark, data_dir)
+    faulted = injection.inject_transaction_faults(tx, seed=seed)
+    shocked = demand.inject_demand_shocks(demand.add_plan_forecast(demand.weekly_demand(tx), seed=seed), seed=seed)
+    return faulted, shocked
+
+
 def injection_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return injection.injection_manifest(faulted_lines(spark, data_dir), planned_weeks(spark, data_dir))
+    faulted, shocked = _detection_inputs(spark, data_dir)
+    return injection.injection_manifest(faulted, shocked)
 
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def forecast_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = standardized_lines(spark, data_dir)
+    tx = shared_lines(spark, data_dir)
     return kpis.kpi_summary(tx, demand.weekly_demand(tx))
 
 
@@ -120,7 +129,7 @@ def detect_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.route_alerts(faulted_lines(spark, data_dir), _shocked(spark, data_dir))
+    return detectors.route_alerts(*_detection_inputs(spark, data_dir))
 
 
 def transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +148,7 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    faulted = faulted_lines(spark, data_dir)
-    wk = _shocked(spark, data_dir)
+    faulted, wk = _detection_inputs(spark, data_dir)
     alerts = detectors.route_alerts(faulted, wk)
     return scoring.detection_scorecard(alerts, injection.injection_manifest(faulted, wk))
 

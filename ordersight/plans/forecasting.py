@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import demand, forecast
 from ordersight.plans.inputs import standardized_lines, with_relations
+from ordersight.sources.storage import cut_lineage
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL
 
 
 def demand_series(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = forecast.KEY) -> DataFrame:
-    """Gap-filled weekly demand series per key, from the standardized extract."""
+    """Gap-filled weekly demand series per key, from the standardized extract.
+
+    The series are small (one row per key and week) and every backtest reads them several times,
+    so they are materialized once (checkpointed) instead of being re-derived from the extract.
+    """
     wk = demand.weekly_demand(standardized_lines(spark, data_dir), keys=keys)
-    return forecast.regularize_weekly(wk, keys=keys)
+    return cut_lineage(forecast.regularize_weekly(wk, keys=keys))
 
 
 def regularize_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import demand, insights, kpis
 from ordersight.plans import detection, forecasting
-from ordersight.plans.inputs import standardized_lines, with_relations
+from ordersight.plans.inputs import shared_lines, standardized_lines, with_relations
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL
 
 
@@ -46,7 +46,7 @@ def alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = standardized_lines(spark, data_dir)
+    tx = shared_lines(spark, data_dir)
     kpi = kpis.kpi_summary(tx, demand.weekly_demand(tx))
     return insights.kpi_target_status(
         kpi, forecasting.forecast_accuracy(spark, data_dir), detection.route_alerts(spark, data_dir)
@@ -54,7 +54,7 @@ def kpi_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = standardized_lines(spark, data_dir)
+    tx = shared_lines(spark, data_dir)
     return insights.executive_summary(
         kpis.kpi_summary(tx, demand.weekly_demand(tx)),
         kpis.monthly_otif_export(tx),

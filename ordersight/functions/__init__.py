@@ -1,6 +1,9 @@
-"""Shared column expressions used across the operators."""
+"""Shared column expressions and DataFrame helpers used across the operators."""
 
 from ordersight.functions.columns import (
+    exact_mean,
+    exact_sum,
+    expand_counts,
     hash_uniform,
     iso_week_key,
     mean_money,
@@ -15,8 +18,13 @@ from ordersight.functions.columns import (
     strip_label,
     week_start,
 )
+from ordersight.functions.frames import combine_single_rows
 
 __all__ = [
+    "combine_single_rows",
+    "exact_mean",
+    "exact_sum",
+    "expand_counts",
     "hash_uniform",
     "iso_week_key",
     "mean_money",

@@ -109,9 +109,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte run; equal bytes (under ``table``) give equal hashes anywhere."""
+def prefix_hashes(
+    data: np.ndarray, starts: np.ndarray, stops: list[np.ndarray], table: np.ndarray
+) -> list[np.ndarray]:
+    """64-bit hashes of the byte runs that begin at ``starts``, for each array of end bytes.
+
+    Equal bytes (under ``table``) give equal hashes anywhere.
+    """
     up, down = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(table[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    before, shift = total[starts], down[starts]
+    return [mix((total[stop] - before) * shift + (stop - starts).astype(np.uint64)) for stop in stops]
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte run."""
+    return prefix_hashes(data, starts, [ends], table)[0]

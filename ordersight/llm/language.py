@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm import tokens
+from ordersight.llm.tables import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -245,3 +246,17 @@ def detect(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> Da
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
     )
+
+
+def keep_identified(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """``docs`` whose letters are mostly of one known language, learned from the table's own labels.
+
+    Texts without letters, in unknown scripts, or without a language that holds ``min_share`` of the
+    letters are left out. All columns are kept.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = detect(docs.select(key.alias("doc_id"), "text"), train(docs))
+    rejected = materialize(
+        found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_share)).select(F.col("doc_id").alias("rejected"))
+    )
+    return docs.join(rejected, key == F.col("rejected"), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import decontamination, fingerprints, language, mixing, personal_data, secret_scan, toxicity
+from ordersight.llm import decontamination, fingerprints, language, line_dedup, mixing, personal_data, secret_scan, toxicity, url_filter
 from ordersight.llm import near_duplicates as near
 
 
@@ -62,3 +62,22 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.scan(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier one, and where they were."""
+    return line_dedup.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+URL_RULES = (
+    url_filter.Rule("org", "/", False),
+    url_filter.Rule("example.org", "/es/", True),
+    url_filter.Rule("example.org", "/en/1", True),
+    url_filter.Rule("com", "/fr/", False),
+    url_filter.Rule("com", "/de/", True),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every crawled URL; the URLs that the rules decide train the trees for the others."""
+    return url_filter.filter_urls(_table(spark, data_dir, "pages"), URL_RULES)

@@ -59,8 +59,13 @@ def strip_label(col: Column) -> Column:
 
 
 def parse_order_timestamp(col: Column) -> Column:
-    """Parse extract text ``M/d/yyyy H:mm`` into a zone-less timestamp; anything else is NULL."""
-    parsed = F.try_to_timestamp(col, F.lit(ORDER_TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    """Parse extract text ``M/d/yyyy H:mm`` into a zone-less timestamp; anything else is NULL.
+
+    The timestamp is put together from its parts, so the session's time zone has no say in it.
+    """
+    part = [F.try_element_at(F.split(col, "[/ :]"), F.lit(i)).try_cast("int") for i in range(1, 6)]
+    month, day, year, hour, minute = part
+    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0).cast("decimal(8,6)"))
     return F.when(col.rlike(_ORDER_TIMESTAMP_SHAPE), parsed)
 
 

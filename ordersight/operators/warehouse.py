@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ordersight.functions.columns import expand_counts
 from ordersight.operators import kpis
+from ordersight.sources.storage import publish_table, run_concurrently, store_table
 
 WEEKLY_DEMAND_SCHEMA = T.StructType(
     [
@@ -90,11 +91,7 @@ def load_typed_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
-    return spark.table(table)
+    return publish_table(spark, table, path, bool(partition_by))
 
 
 def promote_order_items(staging: DataFrame) -> DataFrame:
@@ -160,25 +157,34 @@ def reporting_views(fact: DataFrame, weekly: DataFrame, alerts: DataFrame) -> di
     }
 
 
-def publish_views(spark: SparkSession, fact: str, weekly: str, alerts: str) -> list[str]:
-    """(Re)create the reporting views over the named tables; idempotent."""
-    views = reporting_views(spark.table(fact), spark.table(weekly), spark.table(alerts))
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+def publish_views(spark: SparkSession, database: str, path: str) -> list[str]:
+    """Store the reporting marts over the tables of ``database`` and publish them there.
+
+    They are small and only change with a load, so they are kept as tables under ``path``, which
+    every session on the catalog can read.
+    """
+    fact, weekly, alerts = (spark.table(f"{database}.{name}") for name in ("fact_order_items", "weekly_demand", "alerts"))
+    views = reporting_views(fact, weekly, alerts)
+
+    def publish(name: str, df: DataFrame) -> str:
+        store_table(df, f"{path}/{name}")
+        publish_table(spark, f"{database}.{name}", f"{path}/{name}")
+        return name
+
+    return run_concurrently(*[lambda n=n, d=d: publish(n, d) for n, d in views.items()])
 
 
-def verify_warehouse(spark: SparkSession, tables: list[str], probes: dict[str, int | None]) -> DataFrame:
+def verify_warehouse(spark: SparkSession, database: str, tables: list[str], probes: dict[str, int | None]) -> DataFrame:
     """Status and row count per table, and per view probe (a probe may carry a LIMIT)."""
     rows = []
     for name in tables:
-        if spark.catalog.tableExists(name):
-            rows.append(("table", name, "OK", spark.table(name).count()))
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            rows.append(("table", name, "OK", spark.table(f"{database}.{name}").count()))
         else:
             rows.append(("table", name, "MISSING", None))
     for name, limit in probes.items():
         try:
-            df = spark.table(name)
+            df = spark.table(f"{database}.{name}")
             if limit is not None:
                 df = df.limit(limit)
             rows.append(("view", name, "OK", df.count()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import demand, detectors, injection, kpis, scoring
-from ordersight.plans.inputs import shared_lines, standardized_lines
+from ordersight.plans.inputs import standardized_lines
 from ordersight.operators import detectors as _d
 from ordersight.operators import demand as _w
 from ordersight.operators import injection as _i
@@ -13,11 +13,7 @@ from ordersight.operators import kpis as _k
 from ordersight.operators import scoring as _s
 from ordersight.plans.inputs import with_relations as _with
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL as _TX
-
-
-def faulted_lines(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Standardized lines with SLA breaches, cost spikes, duplicates and missing values injected."""
-    return injection.inject_transaction_faults(standardized_lines(spark, data_dir), seed=seed)
+from ordersight.sources.storage import replace_table
 
 
 def planned_weeks(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -45,8 +41,8 @@ def inject_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detection_inputs(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Faulted lines and shocked weekly demand, both derived from one materialized copy of the lines."""
-    tx = shared_lines(spark, data_dir)
+    """Faulted lines and shocked weekly demand; every use of them scans only the columns it needs."""
+    tx = standardized_lines(spark, data_dir)
     faulted = injection.inject_transaction_faults(tx, seed=seed)
     shocked = demand.inject_demand_shocks(demand.add_plan_forecast(demand.weekly_demand(tx), seed=seed), seed=seed)
     return faulted, shocked
@@ -92,7 +88,7 @@ def forecast_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = shared_lines(spark, data_dir)
+    tx = standardized_lines(spark, data_dir)
     return kpis.kpi_summary(tx, demand.weekly_demand(tx))
 
 
@@ -105,23 +101,23 @@ def robust_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detect_sla_breaches(faulted_lines(spark, data_dir))
+    return detectors.detect_sla_breaches(standardized_lines(spark, data_dir))
 
 
 def detect_cost_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detect_cost_spikes(faulted_lines(spark, data_dir))
+    return detectors.detect_cost_spikes(standardized_lines(spark, data_dir))
 
 
 def detect_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detect_duplicates(faulted_lines(spark, data_dir))
+    return detectors.detect_duplicates(standardized_lines(spark, data_dir))
 
 
 def detect_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detect_missing_values(faulted_lines(spark, data_dir))
+    return detectors.detect_missing_values(standardized_lines(spark, data_dir))
 
 
 def detect_demand_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detect_demand_shocks(_shocked(spark, data_dir))
+    return detectors.detect_demand_shocks(demand.weekly_demand(standardized_lines(spark, data_dir)))
 
 
 def detect_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +129,12 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four transaction detectors over the real lines, nothing injected, routed to teams."""
+    """The four transaction detectors over the real lines, nothing injected, routed to teams.
+
+    The alerts replace the catalog table ``transaction_alerts``, from which they are returned.
+    """
     alerts = detectors.route(detectors.detect_transactions(standardized_lines(spark, data_dir)))
-    return detectors.present_by_severity(alerts)
+    return detectors.present_by_severity(replace_table(spark, alerts, "transaction_alerts", data_dir))
 
 
 def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +156,15 @@ def recall_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.recall_gate(detection_scorecard(spark, data_dir))
 
 
+def enforce_detection_recall(spark: SparkSession, data_dir: str, fail_job: bool = False) -> DataFrame:
+    """Judge the detectors' recall as one verdict, and with ``fail_job`` end in an error if it is bad.
+
+    The gate table is stored as catalog table ``recall_gate`` first, so a failed job can be looked into.
+    """
+    gate = replace_table(spark, recall_gate(spark, data_dir), "recall_gate", data_dir)
+    return scoring.gate_verdict(scoring.enforce_recall_gate(gate) if fail_job else gate)
+
+
 # Expected-result SQL (DuckDB) of the jobs above, over a view ``order_lines`` of the landed extract.
 
 _LINES = ("tx", _TX)
@@ -209,11 +217,11 @@ FROM tx""",
 )
 WEEK_OVER_WEEK_CHANGE_SQL = _with(_d.WEEK_OVER_WEEK_CHANGE_SQL, _LINES, _WK)
 ROBUST_ZSCORE_SQL = _with(_d.ROBUST_ZSCORE_SQL, _LINES)
-DETECT_SLA_BREACHES_SQL = _with(_d.DETECT_SLA_BREACHES_SQL, _LINES, _FAULTED, ("lines", "SELECT * FROM faulted"))
-DETECT_COST_SPIKES_SQL = _with(_d.DETECT_COST_SPIKES_SQL, _LINES, _FAULTED, ("lines", "SELECT * FROM faulted"))
-DETECT_DUPLICATES_SQL = _with(_d.DETECT_DUPLICATES_SQL, _LINES, _FAULTED, ("lines", "SELECT * FROM faulted"))
-DETECT_MISSING_VALUES_SQL = _with(_d.DETECT_MISSING_VALUES_SQL, _LINES, _FAULTED, ("lines", "SELECT * FROM faulted"))
-DETECT_DEMAND_SHOCKS_SQL = _with(_d.DETECT_DEMAND_SHOCKS_SQL.replace("FROM wk", "FROM shocked"), *_DEMAND_CHAIN)
+DETECT_SLA_BREACHES_SQL = _with(_d.DETECT_SLA_BREACHES_SQL, _LINES, ("lines", "SELECT * FROM tx"))
+DETECT_COST_SPIKES_SQL = _with(_d.DETECT_COST_SPIKES_SQL, _LINES, ("lines", "SELECT * FROM tx"))
+DETECT_DUPLICATES_SQL = _with(_d.DETECT_DUPLICATES_SQL, _LINES, ("lines", "SELECT * FROM tx"))
+DETECT_MISSING_VALUES_SQL = _with(_d.DETECT_MISSING_VALUES_SQL, _LINES, ("lines", "SELECT * FROM tx"))
+DETECT_DEMAND_SHOCKS_SQL = _with(_d.DETECT_DEMAND_SHOCKS_SQL, _LINES, _WK)
 DETECT_FORECAST_DRIFT_SQL = _with(_d.DETECT_FORECAST_DRIFT_SQL.replace("FROM wk", "FROM shocked"), *_DEMAND_CHAIN)
 ROUTE_ALERTS_SQL = _with(_d.ROUTE_SQL, *_ALERTS)
 TRANSACTION_ALERTS_SQL = _with(
@@ -250,3 +258,7 @@ RECALL_GATE_SQL = _with(
     ("manifest", _i.INJECTION_MANIFEST_SQL),
     ("scorecard", _s.DETECTION_SCORECARD_SQL),
 )
+ENFORCE_DETECTION_RECALL_SQL = f"""
+SELECT CASE WHEN bool_and(passed) THEN 'PASSED' ELSE 'FAILED' END AS outcome, count(*) AS checked,
+       coalesce(list_sort(list(issue) FILTER (NOT passed)), []) AS failed_issues
+FROM ({RECALL_GATE_SQL})"""

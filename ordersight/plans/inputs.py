@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.sources.order_extract import EXTRACT_COLUMNS, read_order_lines
-from ordersight.sources.storage import cut_lineage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,15 +22,6 @@ def standardized_lines(spark: SparkSession, data_dir: str, with_extract: bool =
     return read_order_lines(spark, table_path(data_dir, "order_lines"), keep=keep)
 
 
-def shared_lines(spark: SparkSession, data_dir: str, with_extract: bool = False) -> DataFrame:
-    """Standardized lines materialized once (checkpointed to the shared checkpoint folder).
-
-    Jobs that branch over the lines several times read this copy instead of re-scanning and
-    re-standardizing the raw extract in every branch.
-    """
-    return cut_lineage(standardized_lines(spark, data_dir, with_extract))
-
-
 def with_relations(select_sql: str, *relations: tuple[str, str]) -> str:
     """Compose expected-result SQL: ``WITH name AS (sql), ... <select_sql>``, in the order given."""
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in relations)

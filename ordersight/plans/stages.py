@@ -10,13 +10,13 @@ a lost executor only recomputes work inside the current stage, and no stage reco
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
 import datetime as dt
 import hashlib
 import logging
 import os
 import time
-import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,12 @@ from ordersight.plans.inputs import read_table, table_path
 from ordersight.sources import order_extract
 from ordersight.sources.storage import (
     append_log,
+    database_of,
     export_bi_tables,
     new_token,
     output_path,
+    path_exists,
+    publish_table,
     read_stage_table,
     run_concurrently,
     store_table,
@@ -48,19 +51,6 @@ from ordersight.sources.storage import (
 
 log = logging.getLogger(__name__)
 
-STAGE_ORDER = [
-    "ingest",
-    "augment",
-    "quality_gates",
-    "forecast",
-    "anomaly_detection",
-    "bi_export",
-    "insight_generation",
-    "warehouse_load",
-    "governance_access_audit",
-]
-
-
 @dataclasses.dataclass
 class Refresh:
     """Where one refresh reads its inputs and writes its outputs, and its parameters."""
@@ -94,17 +84,23 @@ def _read(spark: SparkSession, r: Refresh, name: str) -> DataFrame:
     return read_stage_table(spark, r.path(name))
 
 
+def _read_if_made(spark: SparkSession, r: Refresh, name: str) -> DataFrame | None:
+    """A table of a stage that a run may leave out."""
+    return _read(spark, r, name) if path_exists(spark, r.path(name)) else None
+
+
 # ---------------------------------------------------------------------------------------- stages
 
 
 def ingest(spark: SparkSession, r: Refresh) -> DataFrame:
-    """Standardize the raw extract into this run's transactions table; returns the load profile."""
-    raw = order_extract.spread_scan(spark.read.parquet(table_path(r.data_dir, "order_lines")))
+    """Standardize the raw extract into this run's transactions table; keeps and returns the load profile."""
+    raw = spark.read.parquet(table_path(r.data_dir, "order_lines"))
     mapped, missing = order_extract.map_columns(raw)
     if missing:
         log.warning("extract is missing mapped columns: %s", missing)
     store_table(order_extract.coerce_types(mapped), r.path("transactions"))
-    return order_extract.ingest_profile(_read(spark, r, "transactions"))
+    store_table(order_extract.ingest_profile(_read(spark, r, "transactions")), r.path("load_profile"))
+    return _read(spark, r, "load_profile")
 
 
 def augment(spark: SparkSession, r: Refresh) -> DataFrame:
@@ -157,18 +153,17 @@ def anomaly_detection(spark: SparkSession, r: Refresh) -> DataFrame:
     return _read(spark, r, "detection_scorecard")
 
 
-# Dashboard exports: name -> builder over the stage tables (small marts only).
-def _exports(spark: SparkSession, r: Refresh) -> dict[str, DataFrame]:
+def _exports(spark: SparkSession, r: Refresh) -> dict[str, DataFrame | None]:
+    """The dashboard tables by name; those of a forecast that was not made are None."""
     tx = _read(spark, r, "transactions")
     wk = _read(spark, r, "weekly_demand")
+    backtest = _read_if_made(spark, r, "forecast_backtest")
     return {
         "monthly_otif": kpis.monthly_otif_export(tx),
         "category_performance": kpis.category_performance_export(tx),
         "kpi_summary": kpis.kpi_summary(tx, wk),
-        "forecast_results": _read(spark, r, "forecast_backtest").select(
-            "week", "actual", "predicted", "category_name"
-        ),
-        "forecast_accuracy": _read(spark, r, "forecast_accuracy"),
+        "forecast_results": backtest and backtest.select("week", "actual", "predicted", "category_name"),
+        "forecast_accuracy": _read_if_made(spark, r, "forecast_accuracy"),
         "anomaly_alerts": _read(spark, r, "anomaly_alerts"),
         "detection_scorecard": _read(spark, r, "detection_scorecard"),
     }
@@ -188,7 +183,7 @@ def insight_generation(spark: SparkSession, r: Refresh) -> DataFrame:
         kpis.kpi_summary(tx, _read(spark, r, "weekly_demand")),
         kpis.monthly_otif_export(tx),
         alerts,
-        _read(spark, r, "forecast_accuracy"),
+        _read_if_made(spark, r, "forecast_accuracy"),
     )
     run_concurrently(
         lambda: store_table(insights.action_items(alerts), r.path("action_items")),
@@ -210,37 +205,37 @@ WAREHOUSE_PROBES = {
 def warehouse_load(spark: SparkSession, r: Refresh) -> DataFrame:
     """Typed staging, weekly demand and alert tables; fact and dimensions; views; verification."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {r.database}")
-    spark.catalog.setCurrentDatabase(r.database)
+    named = lambda table: f"{r.database}.{table}"
     staging = warehouse.load_typed_table(
-        spark, _read(spark, r, "transactions"), "stg_order_items", r.path("warehouse/stg_order_items"),
+        spark, _read(spark, r, "transactions"), named("stg_order_items"), r.path("warehouse/stg_order_items"),
         warehouse.staging_schema(r.decimal_money),
     )
     fact = warehouse.promote_order_items(staging).withColumn("order_month", F.trunc("order_dt", "month"))
     warehouse.load_typed_table(
-        spark, fact, "fact_order_items", r.path("warehouse/fact_order_items"),
+        spark, fact, named("fact_order_items"), r.path("warehouse/fact_order_items"),
         partition_by=["order_month"], sort_within=["category_name", "market"],
     )
-    fact = spark.table("fact_order_items")
-    warehouse.load_typed_table(spark, warehouse.dim_category(fact), "dim_category", r.path("warehouse/dim_category"))
+    fact = spark.table(named("fact_order_items"))
+    warehouse.load_typed_table(spark, warehouse.dim_category(fact), named("dim_category"), r.path("warehouse/dim_category"))
     bounds = fact.agg(F.min("order_dt"), F.max("order_dt")).first()
     start = bounds[0] or dt.date(2015, 1, 1)
     end = bounds[1] or start
     warehouse.load_typed_table(
         spark, warehouse.dim_date(spark, start.replace(month=1, day=1), end.replace(month=12, day=31)),
-        "dim_date", r.path("warehouse/dim_date"),
+        named("dim_date"), r.path("warehouse/dim_date"),
     )
     warehouse.load_typed_table(
-        spark, _read(spark, r, "weekly_demand"), "weekly_demand", r.path("warehouse/weekly_demand"),
+        spark, _read(spark, r, "weekly_demand"), named("weekly_demand"), r.path("warehouse/weekly_demand"),
         warehouse.WEEKLY_DEMAND_SCHEMA,
     )
     warehouse.load_typed_table(
-        spark, _read(spark, r, "anomaly_alerts"), "alerts", r.path("warehouse/alerts"), warehouse.ALERTS_SCHEMA
+        spark, _read(spark, r, "anomaly_alerts"), named("alerts"), r.path("warehouse/alerts"), warehouse.ALERTS_SCHEMA
     )
     warehouse.load_typed_table(
-        spark, warehouse.alert_fact(spark.table("alerts"), r.run_ts), "fact_alerts", r.path("warehouse/fact_alerts")
+        spark, warehouse.alert_fact(spark.table(named("alerts")), r.run_ts), named("fact_alerts"), r.path("warehouse/fact_alerts")
     )
-    warehouse.publish_views(spark, "fact_order_items", "weekly_demand", "alerts")
-    return warehouse.verify_warehouse(spark, WAREHOUSE_TABLES, WAREHOUSE_PROBES)
+    warehouse.publish_views(spark, r.database, r.path("warehouse/views"))
+    return warehouse.verify_warehouse(spark, r.database, WAREHOUSE_TABLES, WAREHOUSE_PROBES)
 
 
 def governance_access_audit(spark: SparkSession, r: Refresh) -> DataFrame:
@@ -269,35 +264,52 @@ STAGES = {
 }
 
 
+STAGE_ORDER = list(STAGES)
+
+
 class StageFailed(RuntimeError):
     """A refresh stage failed; the run log already records it."""
 
 
-def refresh_all(spark: SparkSession, r: Refresh, skip_forecast: bool = False) -> DataFrame:
-    """Run every stage in order, log each outcome and duration, stop at (and raise on) a failure.
+class RunLog:
+    """The stage log of one refresh run: an entry is appended whenever a stage ends."""
 
-    The run log row is appended after each stage, so a crash mid-run still leaves the stages that
-    ran on record.
-    """
-    run_id = r.run_ts.strftime("%Y%m%d_%H%M%S") + f"_{os.getpid():06d}"
-    log_path = r.log("refresh_runs")
-    schema = "run_id string, stage string, status string, seconds double, error string, started_at timestamp_ntz"
-    for name in STAGE_ORDER:
-        if skip_forecast and name == "forecast":
-            continue
-        started = dt.datetime.now()
-        t0 = time.perf_counter()
-        status, error = "SUCCESS", None
+    SCHEMA = "run_id string, stage string, status string, seconds double, error string, started_at timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, r: Refresh):
+        self.spark, self.path = spark, r.log("refresh_runs")
+        self.run_id = f"{r.run_ts:%Y%m%d_%H%M%S}_{os.getpid():06d}"
+
+    @contextlib.contextmanager
+    def stage(self, name: str):
+        """Log what happens in the ``with`` block as stage ``name``; an error becomes StageFailed."""
+        started, clock, failure = dt.datetime.now(), time.perf_counter(), None
         try:
-            STAGES[name](spark, r).collect()
+            yield
         except Exception as exc:
-            status, error = "FAILED", f"{type(exc).__name__}: {exc}"
-            log.error("stage %s failed:\n%s", name, traceback.format_exc())
-        seconds = round(time.perf_counter() - t0, 1)
-        append_log(spark.createDataFrame([(run_id, name, status, seconds, error, started)], schema), log_path)
-        if status == "FAILED":
-            raise StageFailed(f"refresh {run_id} stopped at stage {name}: {error}")
-    return spark.read.parquet(log_path).where(F.col("run_id") == run_id).orderBy("started_at")
+            log.exception("stage %s failed", name)
+            failure = exc
+        text = f"{type(failure).__name__}: {failure}" if failure else None
+        entry = (self.run_id, name, "FAILED" if failure else "SUCCESS", round(time.perf_counter() - clock, 1), text, started)
+        append_log(self.spark.createDataFrame([entry], self.SCHEMA), self.path)
+        if failure:
+            raise StageFailed(f"{self.run_id}: {name} ended with {text}") from failure
+
+    def entries(self) -> DataFrame:
+        return read_stage_table(self.spark, self.path).where(F.col("run_id") == self.run_id).orderBy("started_at")
+
+
+def refresh_all(spark: SparkSession, r: Refresh, skip_forecast: bool = False) -> DataFrame:
+    """Make every stage's tables from the raw extract; returns this run's log.
+
+    Without the forecast, the later stages export and summarize what there is.
+    """
+    run = RunLog(spark, r)
+    for name, make in STAGES.items():
+        if name != "forecast" or not skip_forecast:
+            with run.stage(name):
+                make(spark, r).collect()
+    return run.entries()
 
 
 # ------------------------------------------------------------------------ jobs over a data folder
@@ -309,10 +321,15 @@ def _upstream(spark: SparkSession, r: Refresh, *stages: str) -> None:
 
 
 def ingest_order_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize and write the transactions table; returns the table as written."""
+    """Standardize the extract and replace the current ``transactions`` table; returns that table.
+
+    The load's profile is kept beside it as table ``load_profile``.
+    """
     r = refresh_for(spark, data_dir)
     ingest(spark, r).collect()
-    return _read(spark, r, "transactions")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_of(data_dir)}")
+    publish_table(spark, f"{database_of(data_dir)}.load_profile", r.path("load_profile"))
+    return publish_table(spark, f"{database_of(data_dir)}.transactions", r.path("transactions"))
 
 
 def augment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

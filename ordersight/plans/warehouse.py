@@ -10,26 +10,18 @@ from pyspark.sql import functions as F
 from ordersight.operators import warehouse
 from ordersight.plans import detection
 from ordersight.plans.inputs import standardized_lines, with_relations
-from ordersight.plans.stages import refresh_for
 from ordersight.sources.order_extract import CANONICAL_COLUMNS, STANDARDIZED_LINES_SQL
+from ordersight.sources.storage import replace_table
 
 FACT_COLUMNS = CANONICAL_COLUMNS + ["order_dt", "shipping_dt"]
 
 
 def promote_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the order-item fact partitioned by order month into this load's folder and return it.
-
-    Each load writes a new folder; readers of the fact use the latest one, which replaces the
-    previous load without deleting it.
-    """
-    r = refresh_for(spark, data_dir)
+    """Replace the current ``fact_order_items`` table, partitioned by order month, and return it."""
     fact = warehouse.promote_order_items(standardized_lines(spark, data_dir))
     fact = fact.withColumn("order_month", F.trunc("order_dt", "month"))
-    path = r.path("warehouse/fact_order_items")
-    fact.hint("rebalance", "order_month").sortWithinPartitions("category_name", "market").write.mode(
-        "errorifexists"
-    ).partitionBy("order_month").parquet(path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    arranged = fact.hint("rebalance", "order_month").sortWithinPartitions("category_name", "market")
+    return replace_table(spark, arranged, "fact_order_items", data_dir, ["order_month"]).select(*FACT_COLUMNS)
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:

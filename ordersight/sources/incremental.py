@@ -2,14 +2,18 @@
 
 State lives in one folder:
 
-* ``loaded_files``  append-only log of (extract_file, version, snapshot): the commit record
+* ``loaded_files``  append-only log of (extract_file, version, snapshot, merged): the commit record
 * ``current/v=<n>/attempt=<token>`` snapshots of the current table, one row per order line id
 * ``quarantine``    rows without an order line id, with their file name and version
 
 A run reads the files not yet in the log, merges them with the latest committed snapshot and
 writes the next snapshot into a new attempt folder; only then does it append the files, with that
 folder, to the log. A run stopped before the append left an uncommitted folder that nothing reads;
-the next run writes a new attempt, so no file is lost or loaded twice and nothing is deleted. The merge keeps, per id, the row with the latest ``extracted_at`` (ties broken by
+the next run writes a new attempt, so no file is lost or loaded twice and nothing is deleted.
+
+Every commit names the snapshots that it merged. Two runs that overlap both start from the same
+snapshot and neither merges the other; then both are current, readers merge them, and the next run
+writes them into one again. No line is lost and no lock is needed. The merge keeps, per id, the row with the latest ``extracted_at`` (ties broken by
 file name and a row hash), which makes the result independent of load order and file grouping.
 It is one hash aggregation with ``max_by``: partial aggregation means a hot id never gathers its
 rows in one task.
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.sources.order_extract import CANONICAL_COLUMNS, EXTRACT_COLUMNS, standardize
-from ordersight.sources.storage import append_log, new_token, path_exists
+from ordersight.sources.storage import append_log, cut_lineage, new_token, path_exists
 
 CURRENT_COLUMNS = ["order_item_id"] + [c for c in CANONICAL_COLUMNS if c != "order_item_id"] + EXTRACT_COLUMNS
 
@@ -38,6 +42,9 @@ def latest_version_of_each_line(rows: DataFrame) -> DataFrame:
     )
 
 
+LOG_SCHEMA = "extract_file string, version int, snapshot string, merged array<string>"
+
+
 class CurrentTable:
     """The versioned current-transactions table under ``state_dir``."""
 
@@ -48,32 +55,37 @@ class CurrentTable:
         self.quarantine_path = f"{self.state_dir}/quarantine"
 
     def loaded(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
-
-    def _committed(self) -> tuple[int, str | None]:
-        log = self.loaded()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max_by("snapshot", "version").alias("s"), F.max("version").alias("v")).first()
-        return int(row["v"] or 0), row["s"]
+        # with a schema, a folder that a stopped run left without data reads as an empty log
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
 
     def version(self) -> int:
-        return self._committed()[0]
+        log = self.loaded()
+        return int(log.agg(F.max("version")).first()[0] or 0) if log is not None else 0
 
-    def snapshot_path(self) -> str | None:
-        """Folder of the latest committed snapshot (None before the first commit)."""
-        return self._committed()[1]
+    def current_snapshots(self) -> list[str]:
+        """Committed snapshots that no other one has merged: one, or one per overlapping run."""
+        log = self.loaded()
+        if log is None:
+            return []
+        merged = log.select(F.explode("merged").alias("snapshot"))
+        return sorted(r[0] for r in log.select("snapshot").distinct().join(merged, "snapshot", "left_anti").collect())
 
     def read(self) -> DataFrame | None:
-        path = self.snapshot_path()
-        return self.spark.read.parquet(path) if path else None
+        return self._merged(self.current_snapshots())
+
+    def _merged(self, snapshots: list[str]) -> DataFrame | None:
+        if not snapshots:
+            return None
+        rows = self.spark.read.parquet(*snapshots)
+        return latest_version_of_each_line(rows) if len(snapshots) > 1 else rows
 
-    def commit(self, new_rows: DataFrame, units: list[str], unit_column: str = "extract_file") -> int:
+    def commit(self, new_rows: DataFrame, units: DataFrame, unit_column: str = "extract_file") -> int:
         """Merge standardized ``new_rows`` into the next snapshot and record ``units`` as loaded."""
         version = self.version() + 1
+        merged = self.current_snapshots()
         token = new_token()
         snapshot = f"{self.state_dir}/current/v={version}/attempt={token}"
-        previous = self.read()
+        previous = self._merged(merged)
         rows = new_rows.select(*CURRENT_COLUMNS)
         if previous is not None:
             rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
@@ -82,10 +94,11 @@ class CurrentTable:
             {"quarantined_in": F.lit(version), "attempt": F.lit(token)}
         )
         append_log(quarantined, self.quarantine_path)
-        record = self.spark.createDataFrame(
-            [(u, version, snapshot) for u in units], f"{unit_column} string, version int, snapshot string"
+        record = units.select(
+            F.col(unit_column).alias("extract_file"), F.lit(version).alias("version"), F.lit(snapshot).alias("snapshot"),
+            F.array(*[F.lit(s) for s in merged]).cast("array<string>").alias("merged"),
         )
-        append_log(record.withColumnRenamed(unit_column, "extract_file"), self.log_path)
+        append_log(record, self.log_path)
         return version
 
     def quarantine(self) -> DataFrame | None:
@@ -108,9 +121,9 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state_dir: str, file
     loaded = table.loaded()
     if loaded is not None:
         available = available.join(loaded.select("extract_file"), "extract_file", "left_anti")
-    # the list of new file names is small (files per run), not the rows
-    new_files = sorted(r[0] for r in available.collect())
-    if new_files:
-        batch = landing.where(F.col("extract_file").isin(new_files))
+    # the new files are fixed before they are loaded: more may land meanwhile
+    new_files = cut_lineage(available)
+    if not new_files.isEmpty():
+        batch = landing.join(new_files, "extract_file", "left_semi")
         table.commit(standardize(batch, keep=EXTRACT_COLUMNS), new_files)
     return table.read()

@@ -12,7 +12,9 @@ at the newer folder. Logs only ever append.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 import time
 import uuid
 
@@ -142,19 +144,62 @@ def read_table_or_csv(
     return read_stage_table(spark, csv_path, schema=schema, fmt="csv")
 
 
-def export_bi_tables(tables: dict[str, DataFrame | None], out_dir: str, single_file_max_rows: int = 1_000_000) -> list[tuple[str, str]]:
+# Exports that grow with the order lines; all others hold a row per month, category or KPI.
+GROWING_EXPORTS = frozenset({"anomaly_alerts", "forecast_results"})
+
+
+def export_bi_tables(tables: dict[str, DataFrame | None], out_dir: str) -> list[tuple[str, str]]:
     """Write each present table as a header CSV folder ``<out_dir>/<name>``; returns (name, path).
 
-    Tables that are absent (None) are skipped. A table proven to hold at most
-    ``single_file_max_rows`` rows is written as one file for dashboard tools; larger ones keep one
-    file per task. The writes run side by side.
+    Tables that are absent (None) are skipped. Marts are written as one file for dashboard tools,
+    growing exports as one file per task. The writes run side by side.
     """
     present = {name: df for name, df in tables.items() if df is not None}
 
     def write(name: str, df: DataFrame) -> tuple[str, str]:
         target = f"{out_dir.rstrip('/')}/{name}"
-        small = df.limit(single_file_max_rows + 1).count() <= single_file_max_rows
-        store_table(df.coalesce(1) if small else df, target, fmt="csv")
+        store_table(df if name in GROWING_EXPORTS else df.coalesce(1), target, fmt="csv")
         return name, target
 
     return run_concurrently(*[lambda n=n, d=d: write(n, d) for n, d in present.items()])
+
+
+def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
+    """Let catalog table ``name`` show the Parquet folder ``path`` from now on, and return it.
+
+    An existing table of the same columns is switched over by its location, so readers always find
+    it. The folder that it showed before is left in place.
+    """
+    found = spark.read.parquet(path)
+    if spark.catalog.tableExists(name):
+        same = [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in found.schema]
+        if same and not partitioned:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def replace_table(
+    spark: SparkSession, df: DataFrame, name: str, data_dir: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` and make it the current content of catalog table ``name`` for ``data_dir``.
+
+    Each input folder has a database of its own. Any session on the same catalog reads the table.
+    """
+    database = database_of(data_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    path = output_path(spark, "tables", database, name, f"load={new_token()}")
+    store_table(df, path, partition_by=partition_by)
+    return publish_table(spark, f"{database}.{name}", path, bool(partition_by))
+
+
+def database_of(data_dir: str) -> str:
+    """Name of the database that holds the current tables of an input folder."""
+    folder = data_dir.rstrip("/")
+    label = re.sub(r"[^a-z0-9]+", "_", folder.rsplit("/", 1)[-1].lower())
+    return f"ordersight_{label}_{hashlib.sha1(folder.encode()).hexdigest()[:8]}"

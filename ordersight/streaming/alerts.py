@@ -42,13 +42,13 @@ def stream_sla_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_breaches(standardize(batch, keep=EXTRACT_COLUMNS))
-        earlier = read_batches(spark, alerts_path)
+        earlier = read_batches(spark, alerts_path, ALERT_SCHEMA)
         if earlier is not None:
             fresh = fresh.join(earlier.where(F.col("batch_id") < batch_id).select("key"), "key", "left_anti")
         write_batch(fresh, alerts_path, batch_id)
 
     run_batches(order_line_stream(spark, landing, schema, max_files), handle, state_dir, "sla_alerts")
-    done = read_batches(spark, alerts_path)
+    done = read_batches(spark, alerts_path, ALERT_SCHEMA)
     if done is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
     return done.select("issue", "key", "detail", "severity", "route_to", "first_seen")

@@ -50,21 +50,18 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={new_token()}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame | None:
     """The latest attempt of every batch slice of a table written by :func:`write_batch`.
 
-    Returns None when nothing was written yet. ``schema`` (without the folder columns) is used
-    when given; the result carries ``batch_id`` but not ``attempt``.
+    Returns None when nothing was written yet. The rows are read by ``schema`` (without the folder
+    columns), so a folder that a stopped write left without data is an empty table; the result
+    carries ``batch_id`` but not ``attempt``.
     """
     if not path_exists(spark, table):
         return None
-    reader = spark.read.option("basePath", table)
-    if schema is not None:
-        fields = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        fields = [f for f in fields.fields if f.name not in ("batch_id", "attempt")]
-        reader = reader.schema(
-            T.StructType(fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())])
-        )
-    rows = reader.parquet(table)
+    parsed = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = [f for f in parsed.fields if f.name not in ("batch_id", "attempt")]
+    folders = [T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())]
+    rows = spark.read.option("basePath", table).schema(T.StructType(fields + folders)).parquet(table)
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -76,7 +76,7 @@ def stream_daily_otif(
         closed = all_counts.where(F.col("order_day") <= F.lit(last_closed)).groupBy("order_day").agg(
             F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines")
         )
-        done = read_batches(spark, emitted_path)
+        done = read_batches(spark, emitted_path, "order_day date")
         if done is not None:
             closed = closed.join(done.where(F.col("batch_id") < batch_id).select("order_day"), "order_day", "left_anti")
         write_batch(_otif(closed), emitted_path, batch_id)
@@ -96,7 +96,7 @@ def final_daily_otif(spark: SparkSession, state_dir: str) -> DataFrame:
         if counts is not None
         else spark.createDataFrame([], "order_day date, lines bigint, on_time_lines bigint")
     )
-    late = read_batches(spark, f"{root}/late_lines")
+    late = read_batches(spark, f"{root}/late_lines", "order_day date")
     late_counts = (
         late.where(F.col("order_day").isNotNull()).groupBy("order_day").agg(F.count(F.lit(1)).alias("late_lines"))
         if late is not None

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight.plans import stages
+from ordersight.sources.storage import database_of
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +41,13 @@ def test_warehouse_is_verified(spark, refreshed):
     r, _ = refreshed
     from ordersight.operators import warehouse
 
-    report = warehouse.verify_warehouse(spark, stages.WAREHOUSE_TABLES, stages.WAREHOUSE_PROBES).collect()
+    report = warehouse.verify_warehouse(spark, r.database, stages.WAREHOUSE_TABLES, stages.WAREHOUSE_PROBES).collect()
     assert all(row["status"] == "OK" for row in report)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         stages.warehouse_load(spark, r)
-    assert spark.table("fact_order_items").inputFiles()
-    assert "order_month=" in spark.table("fact_order_items").inputFiles()[0]
+    fact = spark.newSession().table(f"{r.database}.fact_order_items")
+    assert "order_month=" in fact.inputFiles()[0]
+    assert spark.newSession().table(f"{r.database}.v_otif_by_region").count() > 0
 
 
 def test_a_second_run_keeps_the_first(spark, refreshed):
@@ -62,3 +64,23 @@ def test_a_failing_stage_stops_the_run_and_is_logged(spark, data_root):
         stages.refresh_all(spark, r)
     log = spark.read.parquet(r.log("refresh_runs")).collect()
     assert [(row["stage"], row["status"]) for row in log] == [("ingest", "FAILED")]
+
+
+def test_a_run_without_forecast_exports_and_summarizes_the_rest(spark, data_root):
+    r = stages.refresh_for(spark, f"{data_root}/sf0.001", database="ordersight_no_forecast")
+    log = stages.refresh_all(spark, r, skip_forecast=True).collect()
+    assert [row["stage"] for row in log] == [name for name in stages.STAGE_ORDER if name != "forecast"]
+    assert all(row["status"] == "SUCCESS" for row in log)
+    assert [row["section"] for row in spark.read.parquet(r.path("executive_summary")).orderBy("position").collect()] == [
+        "Scope",
+        "Promise kept",
+        "Queue",
+    ]
+
+
+def test_the_current_transactions_are_replaced_for_every_session(spark, data_root):
+    first = stages.ingest_order_extract(spark, f"{data_root}/sf0.001")
+    files = set(first.inputFiles())
+    stages.ingest_order_extract(spark, f"{data_root}/sf0.001")
+    table = spark.newSession().table(f"{database_of(f'{data_root}/sf0.001')}.transactions")
+    assert table.count() == first.count() and not files & set(table.inputFiles())

@@ -259,4 +259,4 @@ def keep_identified(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
     rejected = materialize(
         found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_share)).select(F.col("doc_id").alias("rejected"))
     )
-    return docs.join(rejected, key == F.col("rejected"), "left_anti")
+    return docs.join(rejected, key == rejected["rejected"], "left_anti")

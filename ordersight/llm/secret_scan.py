@@ -86,10 +86,12 @@ def labelled_samples(texts: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     )
 
 
-def train_ratio(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train_ratio(samples: DataFrame, backing: float = 5.0) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every pair of neighbouring symbols.
 
-    The table has a fixed size: one number for each pair of symbols.
+    A symbol's chance after another one is backed by its overall chance, which weighs as much as
+    ``backing`` observations, so digits and capitals are unlikely in words after any symbol. The
+    table has a fixed size: one number for each pair of symbols.
     """
     at = F.explode(F.sequence(F.lit(1), F.char_length("sample") - 1)).alias("at")
     pairs = (
@@ -100,13 +102,15 @@ def train_ratio(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
         .where(F.col("pair").rlike(r"^[+-z]{2}$"))
         .collect()
     )
-    counts, totals = defaultdict(float), defaultdict(float)
+    counts: dict[tuple[bool, str], float] = defaultdict(float)
     for row in pairs:
-        counts[row.secret, row.pair] += row["count"]
-        totals[row.secret, row.pair[0]] += row["count"]
+        a, b = row.pair
+        for part in (a + b, a + "*", "*" + b, "**"):
+            counts[row.secret, part] += row["count"]
 
     def log_probability(secret: bool, a: str, b: str) -> float:
-        return math.log((counts[secret, a + b] + smoothing) / (totals[secret, a] + smoothing * _SYMBOLS))
+        overall = (counts[secret, "*" + b] + 0.5) / (counts[secret, "**"] + 0.5 * _SYMBOLS)
+        return math.log((counts[secret, a + b] + backing * overall) / (counts[secret, a + "*"] + backing))
 
     symbols = [chr(c) for c in range(_FIRST, _LAST + 1)]
     return [log_probability(True, a, b) - log_probability(False, a, b) for a in symbols for b in symbols]

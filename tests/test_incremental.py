@@ -1,0 +1,56 @@
+"""The current transactions table survives stops and overlapping runs; order lines are made up."""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+from ordersight.sources.incremental import CurrentTable, load_new_files
+from ordersight.sources.order_extract import CANONICAL_SCHEMA, EXTRACT_COLUMNS, standardize
+from ordersight.streaming.common import read_batches
+from tests.helpers import DEFAULTS
+
+EXTRACTION = StructType([StructField("extracted_at", TimestampType()), StructField("extract_file", StringType())])
+
+
+@pytest.fixture()
+def landing(spark):
+    rows = []
+    for day in (1, 2, 3):
+        for i in range(10 * day, 10 * day + 15):
+            line = DEFAULTS | {"order_item_id": i, "order_status": f"day {day}"}
+            rows.append((*[line[f.name] for f in CANONICAL_SCHEMA], dt.datetime(2018, 1, day), f"day-{day}.csv"))
+    return spark.createDataFrame(rows, StructType([*CANONICAL_SCHEMA, *EXTRACTION]))
+
+
+def test_a_run_stopped_in_its_first_log_write_can_be_repeated(spark, landing, tmp_path):
+    os.makedirs(tmp_path / "loaded_files" / "_temporary" / "0")
+    assert load_new_files(spark, landing, str(tmp_path)).count() == 35
+    assert load_new_files(spark, landing, str(tmp_path)).count() == 35
+
+
+def test_a_stream_table_without_data_is_empty(spark, tmp_path):
+    assert read_batches(spark, str(tmp_path / "none"), "key string") is None
+    os.makedirs(tmp_path / "table" / "batch_id=0" / "attempt=1" / "_temporary")
+    assert read_batches(spark, str(tmp_path / "table"), "key string").count() == 0
+
+
+def test_overlapping_runs_lose_no_line(spark, landing, tmp_path):
+    load_new_files(spark, landing, str(tmp_path), ["day-1.csv"])
+    base = CurrentTable(spark, str(tmp_path)).current_snapshots()
+
+    class Late(CurrentTable):
+        """A run that looked at the table before the other one committed."""
+
+        def current_snapshots(self):
+            return base
+
+    for table, day in ((CurrentTable(spark, str(tmp_path)), "day-2.csv"), (Late(spark, str(tmp_path)), "day-3.csv")):
+        rows = landing.where(landing.extract_file == day)
+        table.commit(standardize(rows, keep=EXTRACT_COLUMNS), rows.select("extract_file").distinct())
+    table = CurrentTable(spark, str(tmp_path))
+    assert len(table.current_snapshots()) == 2
+    latest = {r.order_item_id: r.order_status for r in table.read().collect()}
+    assert len(latest) == 35 and latest[20] == "day 2" and latest[30] == "day 3"
+    assert load_new_files(spark, landing, str(tmp_path)).count() == 35

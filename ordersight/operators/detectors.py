@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.columns import expand_counts, iso_week_key, round_half_even, ship_delay
+from ordersight.functions.quantiles import exact_quantiles
 from ordersight.functions.routing import route_of, severity_of, severity_rank
 
 ALERT_COLUMNS = ["issue", "key", "detail"]
@@ -177,20 +178,18 @@ def week_over_week_change(wk: DataFrame, keys: tuple[str, ...] = ("category_name
 def robust_zscore(tx: DataFrame, column: str = "order_item_total", approx: bool = False) -> DataFrame:
     """Robust z-score of a column against its median and median absolute deviation over all rows.
 
-    A zero MAD becomes 1e-9. The median and the MAD are global aggregates computed in parallel;
-    only those two numbers come back to the driver, and they enter the scoring projection as
-    literals. ``approx=True`` uses ``percentile_approx`` for columns with too many distinct values
-    for an exact median.
+    A zero MAD becomes 1e-9. Only the median and the MAD come back to the driver, and they enter the
+    scoring projection as literals. ``approx=True`` takes both from a sketch, in fewer passes.
     """
     x = F.col(column)
 
-    def median(c: Column) -> Column:
-        return F.percentile_approx(c, 0.5, 100000) if approx else F.percentile(c, 0.5)
+    def median(c: Column) -> float | None:
+        return tx.agg(F.percentile_approx(c, 0.5, 100000)).first()[0] if approx else exact_quantiles(tx, [c], [0.5])[0][0]
 
-    med = tx.agg(median(x)).first()[0]
+    med = median(x)
     if med is None:
         return tx.select("order_item_id", x, F.lit(None).cast("double").alias("z"))
-    mad = tx.agg(median(F.abs(x - F.lit(med)))).first()[0]
+    mad = median(F.abs(x - F.lit(med)))
     scale = 1e-9 if not mad else float(mad)
     return tx.select("order_item_id", x, (F.lit(0.6745) * (x - F.lit(float(med))) / F.lit(scale)).alias("z"))
 

@@ -1,8 +1,8 @@
 """Descriptive statistics of order lines: exact and sketch-based variants.
 
 Each profile is one global aggregation over the scan (partial aggregates per task, merged once),
-unpivoted afterwards, so a column's statistics never require its values in one place except for
-exact quantiles, whose buffer holds the column's distinct values. The approximate variants use
+unpivoted afterwards, so a column's statistics never require its values in one place. Exact
+quartiles are bracketed by a sketch first. The approximate variants use
 mergeable sketches instead (Greenwald-Khanna quantile summaries, HyperLogLog), whose size is fixed
 by the requested accuracy, not by the data.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.columns import exact_mean, month_start, round_half_even, ship_delay
+from ordersight.functions.quantiles import exact_quantiles
 
 PROFILE_COLUMNS = ["sales", "quantity", "product_price", "ship_days_actual"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -24,12 +25,13 @@ HLL_LG_K = 14
 
 def _profile(tx: DataFrame, columns: list[str], approx: bool) -> DataFrame:
     aggs, entries = [], []
+    exact = [] if approx else exact_quantiles(tx, [F.col(c) for c in columns], QUARTILES)
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         q = (
             F.percentile_approx(x, QUARTILES, QUANTILE_ACCURACY)
             if approx
-            else F.percentile(x, F.array(*[F.lit(v) for v in QUARTILES]))
+            else F.array(*[F.lit(v) for v in exact[i]]).cast("array<double>")
         )
         aggs += [
             F.count(x).alias(f"n{i}"),

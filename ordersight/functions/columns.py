@@ -82,9 +82,13 @@ def on_time(actual: Column | str = "ship_days_actual", scheduled: Column | str =
 
 
 def money_sum(col: Column | str) -> Column:
-    """Sum money exactly as decimal(28,6) and cast back, so totals do not depend on row order."""
+    """Sum money exactly as decimal(28,6) and cast back, so totals do not depend on row order.
+
+    An infinite amount has no decimal form; it makes the total infinite instead of dropping out.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(28,6)")).cast("double")
+    endless = F.abs(c.cast("double")) == float("inf")
+    return F.coalesce(F.sum(F.when(endless, c.cast("double"))), F.sum(F.when(~endless, c).cast("decimal(28,6)")).cast("double"))
 
 
 def mean_money(col: Column | str) -> Column:

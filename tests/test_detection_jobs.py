@@ -1,10 +1,11 @@
 """Detection jobs read the real order lines, and the recall gate can end a job."""
 
 import datetime as dt
+import math
 
 import pytest
 
-from ordersight.functions.columns import parse_order_timestamp
+from ordersight.functions.columns import money_sum, parse_order_timestamp
 from ordersight.operators import scoring
 from ordersight.plans import detection
 
@@ -53,3 +54,8 @@ def test_order_times_do_not_depend_on_the_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2016, 3, 13, 2, 30), None, None, None, None]
+
+
+def test_an_infinite_amount_shows_in_the_total(spark):
+    amounts = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", 1.0), ("b", math.inf), ("c", None)], "k string, x double")
+    assert {r.k: r.s for r in amounts.groupBy("k").agg(money_sum("x").alias("s")).collect()} == {"a": 0.3, "b": math.inf, "c": None}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.llm import tokens
-from ordersight.llm.tables import materialize
+from ordersight.llm.tables import broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,33 +108,38 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = materialize(
         occurrences.groupBy("hash").agg(F.min("rank").alias("first_rank"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    found = materialize(occurrences.join(repeated, "hash").dropDuplicates(["row_key", "place"]))
+    nth = F.row_number().over(Window.partitionBy("row_key", "hash").orderBy("place"))
+    found = occurrences.join(repeated, "hash").dropDuplicates(["row_key", "place"])
+    found = materialize(found.withColumn("first", (F.col("rank") == F.col("first_rank")) & (nth == 1)))
+
+    passages = materialize(_long_runs(found, min_words))
+    differing = _differing(docs, found, passages)
+    if not differing.isEmpty():
+        passages = _long_runs(found.join(differing, "hash", "left_anti"), min_words)
+    ends = passages.groupBy("row_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return materialize(ends.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
+
+
+def _long_runs(found: DataFrame, min_words: int) -> DataFrame:
+    """The chunks of runs of ``min_words`` or more words in which every chunk repeats an earlier one."""
+    run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
+    words = F.sum("words").over(Window.partitionBy("row_key", "run"))
+    return found.where("not first").withColumn("run", run).withColumn("run_words", words).where(F.col("run_words") >= min_words)
 
-    # equal hashes are only trusted where all bytes are equal too
-    spans = found.groupBy("row_key").agg(F.collect_list(F.struct("hash", "start", "end")).alias("spans"))
+
+def _differing(docs: DataFrame, found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Hashes under which the chunks to remove and the one that stays are not the same bytes."""
+    staying = found.where("first").join(passages.select("hash").distinct(), "hash", "left_semi")
+    spans = passages.select("row_key", "hash", "start", "end").unionByName(staying.select("row_key", "hash", "start", "end"))
+    spans = materialize(spans.groupBy("row_key").agg(F.collect_list(F.struct("hash", "start", "end")).alias("spans")))
     pieces = (
         docs.select(_row_key(), F.col("text").cast("string").alias("text"))
-        .join(spans, "row_key")
+        .join(broadcast_if_small(spans, "spans"), "row_key")
         .select("text", F.inline("spans"))
         .select("hash", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
         .distinct()
     )
-    differing = materialize(pieces.groupBy("hash").count().where("count > 1").select("hash"))
-    if not differing.isEmpty():
-        found = found.join(differing, "hash", "left_anti")
-
-    nth = F.row_number().over(Window.partitionBy("row_key", "hash").orderBy("place"))
-    run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
-    return materialize(
-        found.withColumn("nth", nth)
-        .where("rank > first_rank or nth > 1")
-        .withColumn("run", run)
-        .groupBy("row_key", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
-    )
+    return materialize(pieces.groupBy("hash").count().where("count > 1").select("hash"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -157,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     )
     rest = F.substring(text, F.element_at("ranges", -1)["end"] + 2, F.char_length(text))
     cut = F.when(F.col("ranges").isNull(), text).otherwise(F.concat(F.array_join(before, ""), rest))
-    return keyed.join(ranges, "row_key", "left").select(
+    return keyed.join(broadcast_if_small(ranges, "ranges"), "row_key", "left").select(
         F.col("doc").withField("text", cut).alias("doc"),
         F.coalesce("ranges", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"),
     ).select("doc.*", "removed")

@@ -20,6 +20,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Most array elements in a table that is broadcast to spare a shuffle of texts: some tens of megabytes.
+BROADCAST_ELEMENTS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, array: str) -> DataFrame:
+    """``df`` marked for broadcasting if its rows and their arrays hold few enough elements.
+
+    ``df`` should be materialized. A larger table is returned as it is, for Spark to shuffle.
+    """
+    elements = df.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    return F.broadcast(df) if elements <= BROADCAST_ELEMENTS else df
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the undirected graph with edges ``(a, b)``: columns ``node``, ``component``.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.llm.tables import materialize
 from ordersight.llm.winnowing import kept_hash, kept_position, with_fingerprint
 
 GRAM = 5
@@ -37,38 +40,39 @@ def likeness(a: str, b: str) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(x, y)) / union)
 
 
-def with_next(docs: DataFrame, columns: list[str], ranges: int) -> DataFrame:
-    """``docs`` (``doc_id`` and ``columns``) with each document's successor in descending id order.
+def with_next(docs: DataFrame, derive: Callable[[DataFrame], DataFrame], ranges: int) -> DataFrame:
+    """Documents (``doc_id``, ``text``) with their successors in descending id order.
 
-    Adds ``next_<column>`` for every column. The last document is followed by the first; NULL ids
-    come last and ties are ordered by the columns. Documents are dealt into ``ranges`` of ids, and
-    each range receives a copy of the row that follows it, so no task sees more than its range.
+    ``derive`` adds columns computed from the text; every column but the id gets a ``next_`` one with
+    the successor's value. The last document is followed by the first; NULL ids come last and ties
+    are ordered by text. Documents are dealt into ``ranges`` of ids, and each range receives a copy
+    of the row that follows it, so texts are shuffled once and no task sees more than its range.
     """
     steps = [i / ranges for i in range(1, ranges)]
     cuts = docs.agg(F.percentile_approx("doc_id", steps, 10 * ranges).alias("c")).first().c if ranges > 1 else []
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<long>")
-    dealt = docs.withColumn("range", F.coalesce(F.size(F.filter(bounds, lambda c: c <= F.col("doc_id"))), F.lit(-1)))
-    order = [F.col("doc_id").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in columns]]
+    of_id = F.coalesce(F.size(F.filter(bounds, lambda c: c <= F.col("doc_id"))), F.lit(-1))
+    dealt = docs.select(of_id.alias("range"), "doc_id", "text")
+    order = [F.col("doc_id").desc_nulls_last(), F.col("text").desc_nulls_last()]
 
-    top = dealt.groupBy("range").agg(F.max("doc_id").alias("top")).withColumnRenamed("range", "of")
+    # the first document of every range: at most one id per range, so these are broadcast
+    top = materialize(dealt.groupBy("range").agg(F.max("doc_id").alias("top")))
     first = (
-        dealt.join(top, (F.col("range") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("top")))
-        .withColumn("n", F.row_number().over(Window.partitionBy("range").orderBy(*order)))
-        .where("n = 1")
+        dealt.join(F.broadcast(top), "range")
+        .where(F.col("doc_id").eqNullSafe(F.col("top")))
+        .groupBy("range", "doc_id")
+        .agg(F.max("text").alias("text"))
     )
     around = Window.orderBy("range")
     whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     above = F.coalesce(F.lead("range").over(around), F.min("range").over(whole))
-    edges = first.select(above.alias("range"), F.lit(None).cast("long").alias("doc_id"), *columns, F.lit(True).alias("edge"))
+    edges = first.select(above.alias("range"), F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("edge"))
 
+    rows = derive(dealt.withColumn("edge", F.lit(False)).unionByName(edges))
     within = Window.partitionBy("range").orderBy("edge", *order)
-    return (
-        dealt.select("range", "doc_id", *columns, F.lit(False).alias("edge"))
-        .unionByName(edges)
-        .select("*", *[F.lead(c).over(within).alias(f"next_{c}") for c in columns])
-        .where("not edge")
-        .select("doc_id", *columns, *[f"next_{c}" for c in columns])
-    )
+    columns = [c for c in rows.columns if c not in ("range", "doc_id", "edge")]
+    following = rows.select("*", *[F.lead(c).over(within).alias(f"next_{c}") for c in columns])
+    return following.where("not edge").drop("range", "edge")
 
 
 def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
@@ -80,7 +84,7 @@ def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
     of the document to its edited copy and to the next document. NULL texts count as empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    paired = with_next(add_fingerprint(texts, "text", "marks"), ["text", "marks"], ranges)
+    paired = with_next(texts, lambda df: add_fingerprint(df, "text", "marks"), ranges)
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = paired.select(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,15 +157,18 @@ def _has_letter(text: str | None) -> bool:
 
 def identify(texts: pa.Array, model: Model, penalty: float) -> tuple[list[str], np.ndarray, list[list[dict]]]:
     """Language, its share of the letters, and the language spans of every text."""
-    parts = list(letter_words(texts))
     n_languages = len(model.languages)
-    if not parts or not n_languages:
+    if not len(texts) or not n_languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in range(len(texts))]
-    scores = [word_scores(p[0], p[1], p[2], model) for p in parts if len(p[1])]
-    scores = np.concatenate(scores) if scores else np.zeros((0, n_languages), np.float32)
-    script, letters, start, end = (np.concatenate([p[i] for p in parts]) for i in (2, 3, 4, 5))
+    scored, parts = [np.zeros((0, n_languages), np.float32)], []
+    for gram, begin, *part in letter_words(texts):  # the arrays per letter are dropped chunk by chunk
+        if len(begin):
+            scored.append(word_scores(gram, begin, part[0], model))
+        parts.append(part)
+    scores = np.concatenate(scored)
+    script, letters, start, end = (np.concatenate([p[i] for p in parts]) for i in range(4))
     letters = np.where(model.written[script].any(axis=1), letters, 0)
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[6]) for p in parts]))])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[4]) for p in parts]))])
     labels = viterbi(scores, first, penalty)
 
     n = len(first) - 1
@@ -204,7 +208,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
         for batch in batches:
             names = batch.column(0)
             for name in names.unique().to_pylist():
-                own = count_letters(batch.column(1).filter(pa.compute.equal(names, name)))
+                own = count_letters(batch.column(1).filter(pc.equal(names, name)))
                 totals[name] = [x + y for x, y in zip(totals[name], own)] if name in totals else list(own)
         for name, (grams, scripts) in totals.items():
             used = np.flatnonzero(grams)
@@ -236,7 +240,7 @@ def detect(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = Model(*shared.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in tokens.smaller_batches(whole, 1)):
             languages, scores, spans = identify(batch.column(1), learned, penalty)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, span)],

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The code travels with each task (pickled by value), so Python workers need no install.
@@ -79,6 +80,17 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
+def smaller_batches(batch: pa.RecordBatch, text: int, max_bytes: int = 8 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its text column (by index) has gathered about ``max_bytes``."""
+    sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))
+    row = 0
+    while row < len(sizes):
+        before = sizes[row - 1] if row else 0
+        end = max(int(np.searchsorted(sizes, before + max_bytes, side="right")), row + 1)
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs where ``inside`` holds, never across texts.
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing.
 
-A document's set is its distinct two-word shingles. Each random permutation of the hash space gives
+A document's set is its distinct shingles, runs of a few words. Each random permutation of the hash space gives
 two signature values, the minimum and the maximum over the set: both agree between two sets with a
 probability equal to their Jaccard similarity, so half the hash evaluations of plain MinHash give
 the same number of unbiased values. Values are grouped into bands; documents that share a band are
@@ -30,26 +30,33 @@ from ordersight.llm.tables import connected_components, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Words per shingle.
+SHINGLE_WORDS = 5
 BANDS = 34
 ROWS = 6
 CENTRE_ROUNDS = 2
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[list[np.ndarray]]:
     """The sorted distinct shingle hashes of each text, in order, a chunk of texts at a time.
 
-    One word alone is one shingle.
+    A text with fewer words than a shingle is one shingle.
     """
     table = tokens.folded_codes()
-    left, right = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+    factors = tokens.codes(shingle_words, 37)
     for row, end, data, offsets in tokens.text_chunks(texts):
         starts, ends, first = tokens.runs(data, offsets, tokens.NON_SPACE[data])
         words = tokens.run_hashes(data, starts, ends, table)
-        pairs = tokens.mix(words[:-1] * left + words[1:] * right)
-        yield [
-            np.unique(pairs[first[i] : first[i + 1] - 1] if first[i + 1] - first[i] > 1 else words[first[i] : first[i + 1]])
-            for i in range(end - row)
-        ]
+        n = max(len(words) - shingle_words + 1, 0)
+        shingles = tokens.mix(sum(words[i : i + n] * factor for i, factor in enumerate(factors)))
+        sets = []
+        for begin, stop in zip(first[:-1], first[1:]):
+            if 0 < stop - begin < shingle_words:
+                own = words[begin:stop] * factors[: stop - begin]
+                sets.append(tokens.mix(own.sum(keepdims=True)))
+            else:
+                sets.append(np.unique(shingles[begin : max(stop - shingle_words + 1, begin)]))
+        yield sets
 
 
 def min_max_bands(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
@@ -68,7 +75,7 @@ def min_max_bands(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return tokens.mix(weighted.sum(axis=1, dtype=np.uint64).T + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``digest`` of the whole set and its band keys."""
     if bands * rows % 2:
         raise ValueError("bands * rows must be even: every permutation gives two values")
@@ -76,7 +83,7 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFra
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = [], [], []
-            for sets in shingle_sets(batch.column(1)):
+            for sets in shingle_sets(batch.column(1), shingle_words):
                 signed = iter(min_max_bands([s for s in sets if len(s)], bands, rows))
                 for s in sets:
                     sizes.append(len(s))
@@ -97,12 +104,12 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFra
     )
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: ``doc_id`` and all its shingle hashes."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for chunk in shingle_sets(batch.column(1)) for s in chunk]
+            sets = [s.view(np.int64) for chunk in shingle_sets(batch.column(1), shingle_words) for s in chunk]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"]
             )
@@ -208,7 +215,12 @@ def _repeated_id_links(linkable: DataFrame, folded: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, min_percent: int = 80, bands: int = BANDS, rows: int = ROWS, centre_rounds: int = CENTRE_ROUNDS
+    docs: DataFrame,
+    min_percent: int = 80,
+    bands: int = BANDS,
+    rows: int = ROWS,
+    centre_rounds: int = CENTRE_ROUNDS,
+    shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """Near-duplicate components over ``doc_id`` and ``text``; other columns are ignored.
 
@@ -218,7 +230,7 @@ def near_duplicates(
     nothing and kept. Rows that repeat an id are one node of the graph. A row without id keeps a
     NULL component and is kept.
     """
-    signed = materialize(signatures(docs, bands, rows))
+    signed = materialize(signatures(docs, bands, rows, shingle_words))
     linkable = signed.where("doc_id is not null and digest is not null")
     folded = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("representative")))
     candidates = (
@@ -228,7 +240,7 @@ def near_duplicates(
     shared = candidates.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
     buckets = materialize(candidates.join(shared.select("bucket"), "bucket", "left_semi"))
     nodes = buckets.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize(full_sets(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")))
+    sets = materialize(full_sets(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi"), shingle_words))
 
     links, tried = materialize(_repeated_id_links(linkable, folded)), None
     components = None if links.isEmpty() else connected_components(links)
@@ -258,12 +270,12 @@ def near_duplicates(
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, min_percent: int = 80) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, min_percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without the documents that near-duplicate one with a smaller ``doc_id``.
 
     All columns are kept. Of rows that repeat an id one stays; rows without id or without words stay.
     """
-    labels = materialize(near_duplicates(docs, min_percent))
+    labels = materialize(near_duplicates(docs, min_percent, shingle_words=shingle_words))
     dropped = labels.where("not kept").select("doc_id").distinct()
     repeated = materialize(labels.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     remaining = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -14,8 +14,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate component of every document, and whether it is the one to keep."""
-    return near.near_duplicates(_table(spark, data_dir, "documents"))
+    """Near-duplicate component of every document by its word pairs, and whether it is the one to keep."""
+    return near.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 import random
 
+import pytest
+
 from ordersight.llm import near_duplicates as near
 from ordersight.llm.tables import connected_components
 from tests.llm.conftest import words
 
 
-def brute_force(texts: dict) -> dict:
+def brute_force(texts: dict, size: int) -> dict:
     sets = {}
     for i, text in texts.items():
         w = text.lower().split()
-        sets[i] = set(zip(w, w[1:])) if len(w) > 1 else set(w)
+        sets[i] = {tuple(w[j : j + size]) for j in range(max(len(w) - size, 0) + 1)}
     component = {i: i for i in texts}
     for a in sorted(texts):
         for b in sorted(texts):
@@ -20,7 +22,8 @@ def brute_force(texts: dict) -> dict:
     return component
 
 
-def test_components_equal_a_brute_force_comparison(table):
+@pytest.mark.parametrize("size", [2, 5])
+def test_components_equal_a_brute_force_comparison(table, size):
     draw = random.Random(5)
     texts = {}
     for group in range(6):
@@ -30,13 +33,13 @@ def test_components_equal_a_brute_force_comparison(table):
             for _ in range(draw.randint(0, 9)):
                 copy[draw.randrange(len(copy))] = "edit" + str(draw.randrange(10**6))
             texts[len(texts)] = " ".join(copy)
-    got = near.near_duplicates(table(list(texts.items()))).collect()
-    assert {r.doc_id: r.component_id for r in got} == brute_force(texts)
+    got = near.near_duplicates(table(list(texts.items())), shingle_words=size).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(texts, size)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
 def test_odd_rows_and_one_document_of_each_group(odd):
-    got = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near.near_duplicates(odd).collect()}
+    got = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near.near_duplicates(odd, shingle_words=2).collect()}
     assert got[1, 0] == (1, True) and got[2, 0] == (2, True) and got[3, 0] == (3, True)
     assert got[4, 1] == (4, True) and got[5, 79] == (5, True) and got[6, 79] == (5, False)
     assert got[None, 79] == (None, True)
@@ -46,6 +49,14 @@ def test_odd_rows_and_one_document_of_each_group(odd):
     assert near.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_documents_that_share_word_pairs_but_few_longer_runs_are_both_kept(table):
+    text = words(3, 120)
+    edited = [f"edit{i}" if i % 20 == 10 else word for i, word in enumerate(text)]
+    docs = table([" ".join(text), " ".join(edited), "one two three", "One two  three", "one two four"])
+    assert sorted(r.doc_id for r in near.keep_one_of_each_group(docs).collect()) == [0, 1, 2, 4]
+    assert sorted(r.doc_id for r in near.keep_one_of_each_group(docs, shingle_words=2).collect()) == [0, 2, 4]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}

@@ -78,6 +78,12 @@ def letter_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
             script[leads[longer] + i] = own[longer]
         script = script[:n]
         starts, ends, first = tokens.runs(data, offsets, script > 0)
+        # a word ends where the script changes, as in text without spaces
+        turns = np.flatnonzero((script[1:] != script[:-1]) & (script[1:] > 0) & (script[:-1] > 0)) + 1
+        turns = np.setdiff1d(turns, starts, assume_unique=True)
+        if len(turns):
+            starts, ends = np.sort(np.append(starts, turns)), np.sort(np.append(ends, turns))
+            first = np.searchsorted(starts, offsets)
         inside = np.flatnonzero(script > 0)
         begin = np.searchsorted(inside, starts)
         left = np.concatenate([[0], fold[data[:-1]]]).astype(np.uint64) if n else fold[data]
@@ -156,7 +162,7 @@ def _has_letter(text: str | None) -> bool:
 
 
 def identify(texts: pa.Array, model: Model, penalty: float) -> tuple[list[str], np.ndarray, list[list[dict]]]:
-    """Language, its share of the letters, and the language spans of every text."""
+    """Language, its share of all letters of the text, and the language spans of every text."""
     n_languages = len(model.languages)
     if not len(texts) or not n_languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in range(len(texts))]
@@ -167,18 +173,18 @@ def identify(texts: pa.Array, model: Model, penalty: float) -> tuple[list[str],
         parts.append(part)
     scores = np.concatenate(scored)
     script, letters, start, end = (np.concatenate([p[i] for p in parts]) for i in range(4))
-    letters = np.where(model.written[script].any(axis=1), letters, 0)
+    known_letters = np.where(model.written[script].any(axis=1), letters, 0)
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[4]) for p in parts]))])
     labels = viterbi(scores, first, penalty)
 
     n = len(first) - 1
     doc = np.repeat(np.arange(n), np.diff(first))
-    share = np.bincount(doc * n_languages + labels, weights=letters, minlength=n * n_languages).reshape(n, n_languages)
-    total = share.sum(axis=1)
+    share = np.bincount(doc * n_languages + labels, weights=known_letters, minlength=n * n_languages).reshape(n, n_languages)
+    total = np.bincount(doc, weights=letters, minlength=n)
     top = share.argmax(axis=1)
     score = share[np.arange(n), top] / np.maximum(total, 1)
     languages = [model.languages[i] for i in top]
-    for i in np.flatnonzero(total == 0):
+    for i in np.flatnonzero(share.sum(axis=1) == 0):
         if not _has_letter(texts[int(i)].as_py()):
             languages[i] = UNKNOWN
 
@@ -233,7 +239,8 @@ def detect(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> Da
     """Per document: ``doc_id``, ``lang_pred``, ``score`` (its share of the letters) and ``spans``.
 
     Only the text is looked at. ``lang_pred`` is ``und`` with score 0 for a text that is NULL or has
-    no letter. Spans are ``(start, end, lang)`` in code points.
+    no letter. Letters in scripts that no learned language uses belong to no language, but they count
+    among the text's letters. Spans are ``(start, end, lang)`` in code points.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.trigrams, model.written))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))

@@ -25,6 +25,13 @@ def test_language_of_documents_and_spans(spark, table, odd):
     assert language.keep_identified(odd.limit(0)).count() == 0
 
 
+def test_a_text_in_an_unknown_script_is_left_out_despite_a_known_word(table):
+    english = [" ".join(words(i, 60)) for i in range(20)]
+    foreign = [(50, "компания выпустила новый телефон apple в продажу"), (51, "apple公司今天发布了新款手机并开始销售")]
+    kept = language.keep_identified(table([*english, f"{english[0]} мир"]).union(table(foreign, lang=None)))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(21))
+
+
 def test_toxicity_on_held_out_texts(spark, table, odd):
     draw = random.Random(3)
     texts, toxic = [], []

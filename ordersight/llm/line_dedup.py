@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across documents, in content-defined chunks of lines.
-
-A rolling hash over neighbouring line hashes decides where chunks end, so chunk boundaries depend on
-the lines around them and not on their place in a document: a passage that occurs in two documents
-is cut the same way in both, whatever stands before it. Long lines are chunks of their own. Chunks
-that occur more than once are compared byte by byte, and of every run of repeated chunks only the
-first occurrence stays.
+"""Removal of passages that repeat across documents, found by windows of whole lines.
+
+A passage is a run of whole lines with a least number of words. From every line, and back from every
+line, the shortest such run is hashed. Its bounds depend only on its own lines, so a passage that
+occurs twice holds the same windows in both places, whatever stands around it, and these windows
+cover it to its first and last line. Long lines are windows of their own, so a passage put together
+from several earlier ones is found as well. Windows that occur more than once are compared by a
+cryptographic digest, and all but the first occurrence are removed.
 """
 
 from __future__ import annotations
@@ -23,72 +24,84 @@ from ordersight.llm.tables import broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Lines per chunk on average, among short lines.
-CHUNK_LINES = 2
-# Words from which a line is a chunk of its own.
+# Words from which a line is a window of its own.
 LONG_LINE = 12
-# Words from which a run of repeated chunks is removed.
+# Words from which a repeated passage is removed.
 MIN_WORDS = 25
 
-_CHUNK = pa.struct(
-    [("place", pa.int32()), ("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]
+_WINDOW = pa.struct(
+    [("hash", pa.int64())] + [(name, pa.int32()) for name in ("line", "last", "start", "end", "words_before", "words_until")]
 )
 
 
-def line_chunks(docs: DataFrame, chunk_lines: int = CHUNK_LINES, long_line: int = LONG_LINE) -> DataFrame:
-    """Chunks of every text: ``row_key``, ``doc_id`` and ``chunks``, an array in text order.
+def line_windows(docs: DataFrame, min_words: int = MIN_WORDS, long_line: int = LONG_LINE) -> DataFrame:
+    """Long lines and shortest runs of ``min_words`` words: ``row_key``, ``doc_id`` and ``windows``.
 
-    A chunk has its ``place`` in the text, the ``hash`` of its bytes, its code points from ``start``
-    to ``end`` (exclusive) and its number of ``words``. Blank lines belong to no chunk at its edges.
+    A window has the ``hash`` of its lines, its first ``line`` and its ``last``, its code points from
+    ``start`` to ``end`` (exclusive), and the text's words before it and up to its end. Lines without words do not count and are not hashed.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokens.codes(256, 29)
-        before, here = tokens.codes(2, 31)
         for batch in batches:
             done = 0
             for row, end, data, offsets in tokens.text_chunks(batch.column(2)):
-                starts, ends, first = tokens.runs(data, offsets, tokens.NON_NEWLINE[data])
+                starts, ends, _ = tokens.runs(data, offsets, tokens.NON_NEWLINE[data])
                 word_starts, _, _ = tokens.runs(data, offsets, tokens.NON_SPACE[data])
+                filled = np.diff(np.searchsorted(word_starts, np.append(starts, len(data)))) > 0
+                starts, ends = starts[filled], ends[filled]
+                first = np.searchsorted(starts, offsets)
                 words_until = np.searchsorted(word_starts, np.append(starts, len(data)))
-                lines = tokens.run_hashes(data, starts, ends, table)
-                is_long = np.diff(words_until) >= long_line
-
-                # a chunk begins at a text's first line, around long lines, and after a line at
-                # which the rolling hash over it and its predecessor says so
-                opens = np.zeros(len(starts), dtype=bool)
-                if len(starts) > 1:
-                    rolling = tokens.mix(np.append(np.uint64(0), lines[:-1]) * before + lines * here)
-                    opens[1:] = (rolling[:-1] % np.uint64(chunk_lines) == 0) | is_long[1:] | is_long[:-1]
-                opens[first[:-1][first[:-1] < first[1:]]] = True
-                begin = np.flatnonzero(opens)
-                last = np.append(begin[1:], len(starts)) - 1 if len(begin) else begin
+
+                # the shortest window from each line on, and the shortest up to each line
+                lines = np.arange(len(starts))
+                text_of = np.repeat(np.arange(end - row), np.diff(first))
+                to = np.searchsorted(words_until, words_until[:-1] + min_words) - 1
+                since = np.searchsorted(words_until, words_until[1:] - min_words, side="right") - 1
+                onward, back = to < first[1:][text_of], since >= first[:-1][text_of]
+                alone = np.diff(words_until) >= long_line
+                begin = np.concatenate([lines[onward], since[back], lines[alone]])
+                last = np.concatenate([to[onward], lines[back], lines[alone]])
+                begin, last = np.divmod(np.unique(begin * len(lines) + last), max(len(lines), 1))
                 list_offsets = np.searchsorted(begin, first)
 
+                # hashes are taken over the lines with one line break between them
+                hashed = np.zeros(len(data) + 1, dtype=np.int8)
+                hashed[starts] += 1
+                hashed[ends] -= 1
+                hashed = np.cumsum(hashed, dtype=np.int8) > 0
+                hashed[ends] = True
+                hashed = hashed[:-1]
+                at = np.concatenate([[0], np.cumsum(hashed)])
+                hashes = tokens.run_hashes(data[hashed], at[starts[begin]], at[ends[last]], table)
+
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                text_of = np.repeat(np.arange(end - row), np.diff(list_offsets))
-                origin = points[offsets[:-1]][text_of]
-                chunk_from, chunk_to = starts[begin], ends[last]
+                text = text_of[begin]
+                origin = points[offsets[:-1]][text]
                 columns = [
-                    np.arange(len(begin)) - list_offsets[:-1][text_of],
-                    tokens.run_hashes(data, chunk_from, chunk_to, table).view(np.int64),
-                    points[chunk_from] - origin,
-                    points[chunk_to] - origin,
-                    words_until[last + 1] - words_until[begin],
+                    hashes.view(np.int64),
+                    begin - first[:-1][text],
+                    last - first[:-1][text],
+                    points[starts[begin]] - origin,
+                    points[ends[last]] - origin,
+                    words_until[begin] - words_until[first[:-1][text]],
+                    words_until[last + 1] - words_until[first[:-1][text]],
                 ]
-                chunks = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CHUNK)], fields=list(_CHUNK))
+                windows = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _WINDOW)], fields=list(_WINDOW))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, end - row),
                         batch.column(1).slice(done, end - row),
-                        pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), chunks),
+                        pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), windows),
                     ],
-                    names=["row_key", "doc_id", "chunks"],
+                    names=["row_key", "doc_id", "windows"],
                 )
                 done = end
 
     return docs.select(_row_key(), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "row_key long, doc_id long, chunks array<struct<place:int,hash:long,start:int,end:int,words:int>>"
+        cut,
+        "row_key long, doc_id long, "
+        "windows array<struct<hash:long,line:int,last:int,start:int,end:int,words_before:int,words_until:int>>",
     )
 
 
@@ -100,46 +113,54 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: ``row_key`` and ``ranges``, sorted ``(start, end)`` code points.
 
     The occurrence that stays is the first in the document with the smallest ``doc_id``; documents
-    without id come last.
+    without id come last. Of a line that is repeated over and over, one stays.
     """
-    chunked = materialize(line_chunks(docs))
     rank = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank")
-    occurrences = chunked.select("row_key", rank, F.inline("chunks"))
+    occurrences = materialize(line_windows(docs, min_words)).select("row_key", rank, F.inline("windows"))
+    place = F.struct("rank", "row_key", "line", "start", "end")
     repeated = materialize(
-        occurrences.groupBy("hash").agg(F.min("rank").alias("first_rank"), F.count("*").alias("n")).where("n > 1").drop("n")
+        occurrences.groupBy("hash").agg(F.min(place).alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    nth = F.row_number().over(Window.partitionBy("row_key", "hash").orderBy("place"))
-    found = occurrences.join(repeated, "hash").dropDuplicates(["row_key", "place"])
-    found = materialize(found.withColumn("first", (F.col("rank") == F.col("first_rank")) & (nth == 1)))
-
-    passages = materialize(_long_runs(found, min_words))
-    differing = _differing(docs, found, passages)
+    found = materialize(
+        occurrences.join(repeated, "hash")
+        .where("row_key <> stays.row_key or line > stays.line")
+        .dropDuplicates(["row_key", "line", "last"])
+    )
+    differing = _differing(docs, found)
     if not differing.isEmpty():
-        passages = _long_runs(found.join(differing, "hash", "left_anti"), min_words)
-    ends = passages.groupBy("row_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return materialize(ends.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
-
-
-def _long_runs(found: DataFrame, min_words: int) -> DataFrame:
-    """The chunks of runs of ``min_words`` or more words in which every chunk repeats an earlier one."""
-    run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
-    words = F.sum("words").over(Window.partitionBy("row_key", "run"))
-    return found.where("not first").withColumn("run", run).withColumn("run_words", words).where(F.col("run_words") >= min_words)
+        found = found.join(differing, "hash", "left_anti")
+
+    # windows that overlap or follow one another are one passage
+    in_order = Window.partitionBy("row_key").orderBy("line", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        found.withColumn("opens", F.coalesce(F.col("line") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(in_order))
+        .groupBy("row_key", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("words_until") - F.min("words_before")).alias("words"),
+        )
+        .where(F.col("words") >= min_words)
+    )
+    return materialize(passages.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
 
 
-def _differing(docs: DataFrame, found: DataFrame, passages: DataFrame) -> DataFrame:
-    """Hashes under which the chunks to remove and the one that stays are not the same bytes."""
-    staying = found.where("first").join(passages.select("hash").distinct(), "hash", "left_semi")
-    spans = passages.select("row_key", "hash", "start", "end").unionByName(staying.select("row_key", "hash", "start", "end"))
+def _differing(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Hashes under which the windows to remove and the one that stays are not the same lines."""
+    staying = found.select("stays.row_key", "hash", "stays.start", "stays.end").distinct()
+    spans = found.select("row_key", "hash", "start", "end").unionByName(staying)
     spans = materialize(spans.groupBy("row_key").agg(F.collect_list(F.struct("hash", "start", "end")).alias("spans")))
-    pieces = (
+    lines = F.regexp_replace(F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")), r"\n\s*\n", "\n")
+    digests = (
         docs.select(_row_key(), F.col("text").cast("string").alias("text"))
         .join(broadcast_if_small(spans, "spans"), "row_key")
         .select("text", F.inline("spans"))
-        .select("hash", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
+        .select("hash", F.sha2(lines, 256).alias("digest"))
         .distinct()
     )
-    return materialize(pieces.groupBy("hash").count().where("count > 1").select("hash"))
+    return materialize(digests.groupBy("hash").count().where("count > 1").select("hash"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -26,8 +26,28 @@ def test_a_repeated_passage_stays_only_once(table):
         assert set(_lines(i, 5)) <= set(rows[i].text.split("\n"))  # a document's own lines stay
     left = Counter(line for r in rows.values() for line in r.text.split("\n"))
     assert rows[0].removed == [] and left[long_line] == 1
-    assert sum(left[line] == 1 for line in passage) >= 8  # the edges may share a chunk with other lines
-    assert all(left[line] for line in passage)
+    assert all(left[line] == 1 for line in passage)
+
+
+def test_repeated_passages_of_short_lines_are_removed_to_their_edges(table):
+    texts, passages = [], []
+    for i in range(40):  # passages of 25 to 60 words in lines of 1 to 11 words
+        size = i % 11 + 1
+        passages.append(_lines(200 + i, -(-(25 + i % 4 * 10) // size), size))
+        texts += ["\n".join(_lines(300 + 2 * i + j, 3) + passages[-1] + _lines(400 + 2 * i + j, 3)) for j in range(2)]
+    rows = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_passages(table(texts)).collect()}
+    for i in range(40):
+        assert rows[2 * i] == texts[2 * i].split("\n")
+        assert rows[2 * i + 1] == _lines(301 + 2 * i, 3) + _lines(401 + 2 * i, 3)
+
+
+def test_shorter_repeats_blank_lines_and_repeats_within_a_text(table):
+    short, passage = _lines(1, 3), _lines(2, 4)
+    refrain = ["la la la la la la la la la la"] * 9
+    texts = ["\n".join(x) for x in (short + passage, short + _lines(3, 1) + passage[:2] + ["", " "] + passage[2:], refrain)]
+    rows = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_passages(table(texts)).collect()}
+    assert rows[0] == short + passage and rows[1] == short + _lines(3, 1) + [""]
+    assert rows[2] == refrain[:1] + [""]
 
 
 def test_line_dedup_of_odd_rows(odd):

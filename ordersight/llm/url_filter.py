@@ -73,12 +73,16 @@ def _lexical(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_ending_statistics(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``blocked_share``: smoothed share of blocked URLs among those labelled with the same ending."""
-    known = labelled.groupBy("ending").agg(
-        ((F.sum(F.col("blocked").cast("double")) + 1) / (F.count("*") + 2)).alias("blocked_share")
-    )
-    return pages.join(materialize(known), "ending", "left").fillna({"blocked_share": 0.5})
+def _ending_statistics(labelled: DataFrame) -> DataFrame:
+    """Per host ending its ``blocked_share``, the smoothed share of blocked URLs among the labelled ones."""
+    urls = labelled.select("url", "ending", "blocked").distinct()
+    share = (F.sum(F.col("blocked").cast("double")) + 1) / (F.count("*") + 2)
+    return materialize(urls.groupBy("ending").agg(share.alias("blocked_share")))
+
+
+def _with_ending_statistics(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``blocked_share`` of each URL's host ending, 0.5 for an ending without labelled URLs."""
+    return pages.join(known, "ending", "left").fillna({"blocked_share": 0.5})
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None) -> DataFrame:
@@ -100,15 +104,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | N
         samples = judged.where("rule is not null").withColumn("blocked", F.col("rule_blocks"))
     else:
         samples = described(labelled.where("blocked is not null"), "blocked")
-    samples = samples.select("url", "ending", *FEATURES[:-1], F.col("blocked").cast("boolean").alias("blocked"))
-    samples = materialize(samples.distinct().orderBy(F.xxhash64("url"), "url").limit(SAMPLE_SIZE))
+    every = samples.select("url", "ending", *FEATURES[:-1], F.col("blocked").cast("boolean").alias("blocked"))
+    samples = materialize(every.distinct().orderBy(F.xxhash64("url"), "url").limit(SAMPLE_SIZE))
 
     kinds = samples.select("blocked").distinct().count()
     if kinds == 2:
+        known = _ending_statistics(every)
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        train = vectors.transform(_with_ending_statistics(samples, samples)).select("features", F.col("blocked").cast("double").alias("label"))
+        train = vectors.transform(_with_ending_statistics(samples, known)).select("features", F.col("blocked").cast("double").alias("label"))
         model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(train)
-        scored = model.transform(vectors.transform(_with_ending_statistics(judged, samples)))
+        scored = model.transform(vectors.transform(_with_ending_statistics(judged, known)))
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     else:
         scored = judged.withColumn("score", F.lit(0.5))

@@ -68,3 +68,13 @@ def test_url_rules_and_trees(spark):
     new = spark.createDataFrame([(0, "http://new.net/999999999999123?a=5&b=2&c=3"), (1, "http://new.net/contact")], "page_id bigint, url string")
     assert [r.verdict for r in url_filter.filter_urls(new, [], labelled).orderBy("page_id").collect()] == ["block", "allow"]
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_host_endings_outside_the_training_sample_are_known(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE_SIZE", 60)
+    endings = ["".join(words(i, 2))[:4] for i in range(120)]
+    endings = sorted({e for e in endings if len(e) == 4})
+    labelled = [(f"http://site{j}.{e}/page", i % 2 == 0) for i, e in enumerate(endings) for j in range(5)]
+    pages = spark.createDataFrame([(i, f"http://site7.{e}/page") for i, e in enumerate(endings)], "page_id bigint, url string")
+    found = url_filter.filter_urls(pages, [], spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert len(found) > 60 and all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in found)

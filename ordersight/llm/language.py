@@ -134,9 +134,10 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     begin, lengths = first[:-1][order], lengths[order]
     longest = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(1, longest + 1), side="right")
-    came_from = np.zeros(scores.shape, dtype=np.uint8)
-    languages = np.arange(scores.shape[1], dtype=np.uint8)
-    labels = np.zeros(len(scores), dtype=np.uint8)
+    label = np.min_scalar_type(scores.shape[1])
+    came_from = np.zeros(scores.shape, dtype=label)
+    languages = np.arange(scores.shape[1], dtype=label)
+    labels = np.zeros(len(scores), dtype=label)
     if not longest:
         return labels
     best = scores[begin[: active[0]]]
@@ -205,9 +206,9 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     one fixed-size row per language.
     """
     labelled = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    sizes = labelled.groupBy("lang").count()
+    sizes = materialize(labelled.groupBy("lang").count())
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1e6 * per_language) / F.col("count")
-    sample = labelled.join(F.broadcast(sizes.limit(10_000)), "lang").where(draw).select("lang", "text")
+    sample = labelled.join(sizes, "lang").where(draw).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list[np.ndarray]] = {}

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ordersight.llm import language, toxicity, url_filter
@@ -32,6 +33,12 @@ def test_a_text_in_an_unknown_script_is_left_out_despite_a_known_word(table):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(21))
 
 
+def test_labels_of_more_than_256_languages():
+    best = np.array([299, 299, 3, 257, 257])
+    scores = np.where(np.arange(300) == best[:, None], 0, -50).astype(np.float32)
+    assert language.viterbi(scores, np.array([0, 3, 5]), penalty=12.0).tolist() == best.tolist()
+
+
 def test_toxicity_on_held_out_texts(spark, table, odd):
     draw = random.Random(3)
     texts, toxic = [], []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import decontamination, fingerprints, language, line_dedup, mixing, personal_data, secret_scan, toxicity, url_filter
+from ordersight.llm import decontamination, fingerprints, language, lexical_search, line_dedup, mixing, ngram_join, personal_data, phrases, secret_scan, toxicity, url_filter
 from ordersight.llm import near_duplicates as near
 
 
@@ -81,3 +81,18 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every crawled URL; the URLs that the rules decide train the trees for the others."""
     return url_filter.filter_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best, by the words they share."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share most of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))

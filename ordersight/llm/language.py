@@ -185,9 +185,10 @@ def identify(texts: pa.Array, model: Model, penalty: float) -> tuple[list[str],
     top = share.argmax(axis=1)
     score = share[np.arange(n), top] / np.maximum(total, 1)
     languages = [model.languages[i] for i in top]
-    for i in np.flatnonzero(share.sum(axis=1) == 0):
-        if not _has_letter(texts[int(i)].as_py()):
-            languages[i] = UNKNOWN
+    # the ranges of other scripts hold digits and marks as well
+    letterless = [int(i) for i in np.flatnonzero(np.bincount(doc, weights=script == 1, minlength=n) == 0) if not _has_letter(texts[int(i)].as_py())]
+    for i in letterless:
+        languages[i], score[i] = UNKNOWN, 0
 
     change = np.ones(len(labels), dtype=bool)
     change[1:] = (labels[1:] != labels[:-1]) | (doc[1:] != doc[:-1])
@@ -196,6 +197,8 @@ def identify(texts: pa.Array, model: Model, penalty: float) -> tuple[list[str],
     spans: list[list[dict]] = [[] for _ in range(n)]
     for d, s, e, label in zip(doc[opens].tolist(), start[opens].tolist(), end[closes].tolist(), labels[opens].tolist()):
         spans[d].append({"start": s, "end": e, "lang": model.languages[label]})
+    for i in letterless:
+        spans[i] = []
     return languages, score, spans
 
 

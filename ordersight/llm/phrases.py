@@ -15,6 +15,7 @@ counts are exact. In a corpus of many billions of words most slots are filled, a
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,26 +91,26 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 def _filled_slots(texts: DataFrame, min_count: int) -> np.ndarray:
     """For every slot whether words and pairs fall into it at least ``min_count`` times."""
     size = SLOTS // _SLICES
+    kind = np.min_scalar_type(min_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(SLOTS, dtype=np.uint32)
+        totals = np.zeros(SLOTS, dtype=kind)
         for batch in batches:
             for words in _read(batch)[1]:
                 for hashes in (words.ids, words.pairs()[words.joined]):
                     slots, counts = np.unique(_slots(hashes), return_counts=True)
-                    totals[slots] += np.minimum(counts, min_count).astype(np.uint32)
-        totals = np.minimum(totals, min_count).astype(np.uint32)
+                    totals[slots] = np.minimum(totals[slots] + counts, min_count)
         for i in range(_SLICES):
             part = totals[i * size : (i + 1) * size]
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "slots": pa.array([part.tobytes()])})
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "slots": pa.array([zlib.compress(part, 1)])})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(part.as_buffer(), dtype=np.uint32)
-                totals[i] = np.minimum(totals.get(i, 0) + counts, min_count).astype(np.uint32)
+            for i, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = np.frombuffer(zlib.decompress(part), dtype=kind).astype(np.int64)
+                totals[i] = np.minimum(counts + totals.get(i, 0), min_count).astype(kind)
         for i, counts in totals.items():
             bits = np.packbits(counts >= min_count).tobytes()
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "slots": pa.array([bits])})

@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 # The code travels with each task (pickled by value), so Python workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 1 << 20
+# Text that is scanned at a time; the arrays made from it take some hundred bytes per byte.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -111,13 +112,19 @@ def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.
 _POWERS: dict[str, np.ndarray] = {}
 
 
+def _power_series(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
+    """The first ``n`` powers of the base and of its inverse; only those for usual chunks are kept."""
+    bases = {"up": _BASE, "down": pow(_BASE, -1, 1 << 64)}
+    if n > CHUNK_BYTES + 1:
+        return _power_series(bases["up"], n), _power_series(bases["down"], n)
+    if not _POWERS:
+        _POWERS.update({name: _power_series(base, CHUNK_BYTES + 1) for name, base in bases.items()})
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 

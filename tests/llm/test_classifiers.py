@@ -26,6 +26,12 @@ def test_language_of_documents_and_spans(spark, table, odd):
     assert language.keep_identified(odd.limit(0)).count() == 0
 
 
+def test_digits_of_a_learned_script_are_no_letters(spark, table):
+    model = language.train(table(["كتاب جديد في المكتبة"] * 3, lang="ar").union(table(["a new book"] * 3)))
+    rows = {r.doc_id: r for r in language.detect(table(["٣٤٥ ٦٧", "كتاب ٣", "34", "!؟"]), model).collect()}
+    assert [rows[i].lang_pred for i in range(4)] == ["und", "ar", "und", "und"] and rows[0].score == 0 and rows[0].spans == []
+
+
 def test_a_text_in_an_unknown_script_is_left_out_despite_a_known_word(table):
     english = [" ".join(words(i, 60)) for i in range(20)]
     foreign = [(50, "компания выпустила новый телефон apple в продажу"), (51, "apple公司今天发布了新款手机并开始销售")]

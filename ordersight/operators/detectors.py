@@ -99,7 +99,7 @@ def _series_key(keys: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def detect_demand_shocks(
+def demand_shocks(
     wk: DataFrame,
     window: int = 9,
     min_periods: int = 4,
@@ -110,30 +110,48 @@ def detect_demand_shocks(
 
     Frames are ``window`` rows of the sparse weekly table (not gap-filled) and need
     ``min_periods`` values; the scale is the rolling median absolute residual, and a zero scale
-    raises nothing.
+    raises nothing. Returns the week with its score ``z``, the median and the frame's first and last week.
     """
     half = window // 2
     frame = Window.partitionBy(*keys).orderBy("week").rowsBetween(-half, half)
     d = F.col("demand_units")
     med = F.when(F.count(d).over(frame) >= min_periods, F.percentile(d, 0.5).over(frame))
-    with_r = wk.select(*keys, "week", d, (d - med).alias("_r"))
+    spans = [F.min("week").over(frame).alias("first_week"), F.max("week").over(frame).alias("last_week")]
+    with_r = wk.select(*keys, "week", d, med.alias("median_units"), (d - med).alias("_r"), *spans)
     abs_r = F.abs(F.col("_r"))
     mad = F.when(F.count(F.col("_r")).over(frame) >= min_periods, F.percentile(abs_r, 0.5).over(frame))
-    scored = with_r.select(*keys, "week", "_r", mad.alias("_m"))
+    scored = with_r.withColumn("_m", mad)
     zscore = F.lit(0.6745) * F.col("_r") / F.col("_m")
-    return scored.where(F.col("_m").isNotNull() & (F.col("_m") > 0) & (F.abs(zscore) > z)).select(
+    shocked = scored.where(F.col("_m").isNotNull() & (F.col("_m") > 0) & (F.abs(zscore) > z))
+    return shocked.withColumn("z", zscore).drop("_r", "_m")
+
+
+def detect_demand_shocks(
+    wk: DataFrame,
+    window: int = 9,
+    min_periods: int = 4,
+    z: float = 3.5,
+    keys: tuple[str, ...] = ("category_name",),
+) -> DataFrame:
+    """One alert per week with a demand shock."""
+    return demand_shocks(wk, window, min_periods, z, keys).select(
         F.lit("demand_shock").alias("issue"),
         _series_key(keys).alias("key"),
         F.concat(
-            F.lit("robust z="), F.format_string("%+.1f", round_half_even(zscore, 1)), F.lit(" vs rolling median")
+            F.lit("robust z="), F.format_string("%+.1f", round_half_even(F.col("z"), 1)), F.lit(" vs rolling median")
         ).alias("detail"),
     )
 
 
+def plan_drift_pct() -> Column:
+    """How far demand misses the plan, in percent of it; NULL for a zero plan."""
+    f = F.col("forecast_units")
+    return F.when(f != 0, F.abs(F.col("demand_units") - f) / f * 100)
+
+
 def detect_forecast_drift(wk: DataFrame, pct: float = 15.0, keys: tuple[str, ...] = ("category_name",)) -> DataFrame:
     """Category-weeks whose demand misses the plan by more than ``pct`` percent; a zero plan never alerts."""
-    f = F.col("forecast_units")
-    drift = F.when(f != 0, F.abs(F.col("demand_units") - f) / f * 100)
+    drift = plan_drift_pct()
     return wk.where(drift > pct).select(
         F.lit("forecast_drift").alias("issue"),
         _series_key(keys).alias("key"),
@@ -152,6 +170,11 @@ def route(alerts: DataFrame) -> DataFrame:
     return alerts.select(*ALERT_COLUMNS, severity_of(issue).alias("severity"), route_of(issue).alias("route_to"))
 
 
+def routed_alerts(faulted: DataFrame, wk: DataFrame) -> DataFrame:
+    """Bag union of the rule detectors with severity and team, in no order."""
+    return route(detect_transactions(faulted).unionByName(detect_demand(wk)))
+
+
 def route_alerts(faulted: DataFrame, wk: DataFrame, outliers: DataFrame | None = None) -> DataFrame:
     """Bag union of all detectors with severity and team; critical first, then high, then medium.
 

@@ -268,6 +268,27 @@ def forecast_accuracy(bt: DataFrame, model: str = SEASONAL_NAIVE, keys: tuple[st
     )
 
 
+TIERS = [SEASONAL_NAIVE, HOLT_WINTERS, TREND_SEASONAL]
+
+
+def all_tiers_backtest(series: DataFrame) -> DataFrame:
+    """Backtest rows of every model tier on the same folds and weeks."""
+    rows = [walk_forward_backtest(series, tier).withColumn("tier", F.lit(tier)) for tier in TIERS]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def tier_comparison(backtests: DataFrame) -> DataFrame:
+    """Accuracy of every tier per category, and which is best; ties go to the simpler tier.
+
+    ``own_folds`` counts the folds that were long enough for the tier's own model.
+    """
+    own = F.count_distinct(F.when(F.col("model_used") == F.col("tier"), F.col("fold"))).cast("int")
+    scored = backtests.groupBy("category_name", "tier").agg(own.alias("own_folds"), F.count("*").alias("weeks_backtested"), *_accuracy_aggs())
+    order = F.struct("WMAPE_pct", F.array_position(F.array(*map(F.lit, TIERS)), F.col("tier")))
+    best = F.min(order).over(Window.partitionBy("category_name")) == order
+    return scored.select("category_name", "tier", "own_folds", "weeks_backtested", "WMAPE_pct", "MAPE_pct", "bias_pct", best.alias("best"))
+
+
 def overall_forecast_accuracy(bt: DataFrame) -> DataFrame:
     """WMAPE and MAPE pooled over every backtest row, with the row count."""
     a, p = F.col("actual"), F.col("predicted")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.columns import exact_mean, round_half_even
+from ordersight.functions.columns import exact_mean, exact_sum, month_start, round_half_even
 
 # Stages of a refresh, in run order.
 STAGES = [
@@ -135,3 +135,32 @@ SELECT stage, count(*) AS runs, count_if(status = 'FAILED') AS failures,
        quantile_cont(seconds, 0.5) AS p50_seconds, quantile_cont(seconds, 0.95) AS p95_seconds
 FROM l GROUP BY stage
 """
+
+
+def stage_throughput(log: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Lines per second of each stage and month, over successful stage runs whose input size is known.
+
+    Copied lines of either log count once.
+    """
+    sizes = inputs.groupBy("run_id").agg(F.max("input_lines").alias("input_lines"))
+    measured = (F.col("status") == "SUCCESS") & F.col("input_lines").isNotNull()
+    seconds = F.coalesce(exact_sum(F.when(measured, F.col("seconds"))), F.lit(0.0))
+    lines = F.coalesce(F.sum(F.when(measured, F.col("input_lines"))), F.lit(0))
+    return (
+        distinct_stage_lines(log)
+        .join(sizes, "run_id", "left")
+        .groupBy("stage", month_start("started_at").alias("month"))
+        .agg(F.count("*").alias("runs"), F.count_if(measured).alias("measured_runs"), lines.alias("lines"), seconds.alias("seconds"))
+        .withColumn("lines_per_second", F.try_divide("lines", "seconds"))
+    )
+
+
+STAGE_THROUGHPUT_SQL = """
+WITH s AS (SELECT DISTINCT run_id, stage, status, seconds, started_at FROM refresh_runs),
+i AS (SELECT DISTINCT run_id, input_lines FROM refresh_inputs),
+m AS (SELECT s.*, input_lines, status = 'SUCCESS' AND input_lines IS NOT NULL AS ok FROM s LEFT JOIN i USING (run_id))
+SELECT stage, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS runs, count_if(ok) AS measured_runs,
+       coalesce(sum(input_lines) FILTER (ok), 0) AS lines, coalesce(sum(seconds) FILTER (ok), 0) AS seconds,
+       sum(input_lines) FILTER (ok) / nullif(sum(seconds) FILTER (ok), 0) AS lines_per_second
+FROM m GROUP BY ALL
+"""

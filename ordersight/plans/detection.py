@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import demand, detectors, injection, kpis, scoring
+from ordersight.operators import demand, detectors, drivers, injection, kpis, scoring
 from ordersight.plans.inputs import standardized_lines
 from ordersight.operators import detectors as _d
 from ordersight.operators import demand as _w
@@ -13,7 +13,7 @@ from ordersight.operators import kpis as _k
 from ordersight.operators import scoring as _s
 from ordersight.plans.inputs import with_relations as _with
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL as _TX
-from ordersight.sources.storage import replace_table
+from ordersight.sources.storage import cut_lineage, replace_table
 
 
 def planned_weeks(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -41,10 +41,15 @@ def inject_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detection_inputs(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Faulted lines and shocked weekly demand; every use of them scans only the columns it needs."""
+    """Faulted lines and shocked weekly demand.
+
+    Every use of the lines scans only the columns it needs. The weekly table is small and read by
+    several detectors, so it is computed once.
+    """
     tx = standardized_lines(spark, data_dir)
     faulted = injection.inject_transaction_faults(tx, seed=seed)
-    shocked = demand.inject_demand_shocks(demand.add_plan_forecast(demand.weekly_demand(tx), seed=seed), seed=seed)
+    weekly = cut_lineage(demand.weekly_demand(tx))
+    shocked = demand.inject_demand_shocks(demand.add_plan_forecast(weekly, seed=seed), seed=seed)
     return faulted, shocked
 
 
@@ -120,6 +125,17 @@ def detect_demand_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.detect_demand_shocks(demand.weekly_demand(standardized_lines(spark, data_dir)))
 
 
+def persistent_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of weeks in which a category's demand stayed above or below plan."""
+    return drivers.persistent_forecast_drift(_shocked(spark, data_dir))
+
+
+def demand_shock_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts and the largest buyer behind every real demand shock."""
+    tx = standardized_lines(spark, data_dir)
+    return drivers.demand_shock_drivers(tx, cut_lineage(demand.weekly_demand(tx)))
+
+
 def detect_forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.detect_forecast_drift(_shocked(spark, data_dir))
 
@@ -128,6 +144,11 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.route_alerts(*_detection_inputs(spark, data_dir))
 
 
+def unordered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of :func:`route_alerts` for jobs that go on with them."""
+    return detectors.routed_alerts(*_detection_inputs(spark, data_dir))
+
+
 def transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four transaction detectors over the real lines, nothing injected, routed to teams.
 
@@ -143,12 +164,12 @@ def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.alert_summary(route_alerts(spark, data_dir))
+    return kpis.alert_summary(unordered_alerts(spark, data_dir))
 
 
 def detection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     faulted, wk = _detection_inputs(spark, data_dir)
-    alerts = detectors.route_alerts(faulted, wk)
+    alerts = detectors.routed_alerts(faulted, wk)
     return scoring.detection_scorecard(alerts, injection.injection_manifest(faulted, wk))
 
 
@@ -223,6 +244,12 @@ DETECT_DUPLICATES_SQL = _with(_d.DETECT_DUPLICATES_SQL, _LINES, ("lines", "SELEC
 DETECT_MISSING_VALUES_SQL = _with(_d.DETECT_MISSING_VALUES_SQL, _LINES, ("lines", "SELECT * FROM tx"))
 DETECT_DEMAND_SHOCKS_SQL = _with(_d.DETECT_DEMAND_SHOCKS_SQL, _LINES, _WK)
 DETECT_FORECAST_DRIFT_SQL = _with(_d.DETECT_FORECAST_DRIFT_SQL.replace("FROM wk", "FROM shocked"), *_DEMAND_CHAIN)
+PERSISTENT_FORECAST_DRIFT_SQL = _with(
+    drivers.PERSISTENT_FORECAST_DRIFT_SQL.replace("FROM wk", "FROM shocked"), *_DEMAND_CHAIN
+)
+DEMAND_SHOCK_DRIVERS_SQL = _with(
+    drivers.DEMAND_SHOCK_DRIVERS_SQL, _LINES, _WK, ("alerts", _d.DETECT_DEMAND_SHOCKS_SQL)
+)
 ROUTE_ALERTS_SQL = _with(_d.ROUTE_SQL, *_ALERTS)
 TRANSACTION_ALERTS_SQL = _with(
     _d.ROUTE_SQL,

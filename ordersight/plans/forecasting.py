@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import demand, forecast
 from ordersight.plans.inputs import standardized_lines, with_relations
-from ordersight.sources.storage import cut_lineage
+from ordersight.sources.storage import cut_lineage, replace_table
 from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL
 
 
@@ -56,6 +56,15 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_accuracy(backtest(spark, data_dir))
 
 
+def forecast_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All model tiers on the same weeks, and the best one for each category.
+
+    The backtest rows replace the catalog table ``tier_backtests``.
+    """
+    rows = forecast.all_tiers_backtest(demand_series(spark, data_dir))
+    return forecast.tier_comparison(replace_table(spark, rows, "tier_backtests", data_dir))
+
+
 def overall_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.overall_forecast_accuracy(backtest(spark, data_dir))
 

@@ -42,6 +42,16 @@ def stage_reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stage_reliability_trend(read_table(spark, data_dir, "refresh_runs"))
 
 
+def stage_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per second of every refresh stage by month."""
+    return runs.stage_throughput(read_table(spark, data_dir, "refresh_runs"), read_table(spark, data_dir, "refresh_inputs"))
+
+
+def grant_usage_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every role grant, to withdraw those that nobody needs."""
+    return governance.grant_usage_review(read_table(spark, data_dir, "access_requests"), read_table(spark, data_dir, "role_grants"))
+
+
 GOVERNED_ACCESS_AUDIT_SQL = """
 SELECT r.request_id, CAST(r.requested_at AS TIMESTAMP) AS "timestamp", r.user_name AS "user", r.role, r.dataset,
        coalesce(l.confidentiality, 'internal') AS confidentiality,
@@ -61,3 +71,5 @@ FROM ({GOVERNED_ACCESS_AUDIT_SQL}) GROUP BY role
 RUN_HISTORY_SQL = runs.RUN_HISTORY_SQL
 STAGE_RELIABILITY_SQL = runs.STAGE_RELIABILITY_SQL
 STAGE_RELIABILITY_TREND_SQL = runs.STAGE_RELIABILITY_TREND_SQL
+STAGE_THROUGHPUT_SQL = runs.STAGE_THROUGHPUT_SQL
+GRANT_USAGE_REVIEW_SQL = governance.GRANT_USAGE_REVIEW_SQL

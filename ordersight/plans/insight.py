@@ -11,7 +11,7 @@ from ordersight.sources.order_extract import STANDARDIZED_LINES_SQL
 
 
 def action_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.action_items(detection.route_alerts(spark, data_dir))
+    return insights.action_items(detection.unordered_alerts(spark, data_dir))
 
 
 def otif_latest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def otif_latest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_posture(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.alert_posture(detection.route_alerts(spark, data_dir))
+    return insights.alert_posture(detection.unordered_alerts(spark, data_dir))
 
 
 def forecast_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,14 @@ def backtest_spotlight(spark: SparkSession, data_dir: str, pick: str = "most_row
 
 
 def alert_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.alert_breakdowns(detection.route_alerts(spark, data_dir))
+    return insights.alert_breakdowns(detection.unordered_alerts(spark, data_dir))
 
 
 def kpi_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = standardized_lines(spark, data_dir)
     kpi = kpis.kpi_summary(tx, demand.weekly_demand(tx))
     return insights.kpi_target_status(
-        kpi, forecasting.forecast_accuracy(spark, data_dir), detection.route_alerts(spark, data_dir)
+        kpi, forecasting.forecast_accuracy(spark, data_dir), detection.unordered_alerts(spark, data_dir)
     )
 
 
@@ -58,7 +58,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.executive_summary(
         kpis.kpi_summary(tx, demand.weekly_demand(tx)),
         kpis.monthly_otif_export(tx),
-        detection.route_alerts(spark, data_dir),
+        detection.unordered_alerts(spark, data_dir),
         forecasting.forecast_accuracy(spark, data_dir),
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import quality
 from ordersight.plans.inputs import standardized_lines
-from ordersight.sources.storage import append_log, output_path
+from ordersight.sources.order_extract import CANONICAL_COLUMNS, EXTRACT_COLUMNS
+from ordersight.sources.storage import append_log, output_path, replace_table
 
 QUALITY_LOG = "quality_audit_log"
 
@@ -52,6 +53,29 @@ def run_quality_matrix(
     return quality.quality_matrix(_this_run(spark, log_path, run_ts))
 
 
+def publish_passing_extracts(spark: SparkSession, data_dir: str, max_failure_rate: float = 0.02) -> DataFrame:
+    """Publish the extract files that pass the quality gates and hold back the others.
+
+    Every file is judged by itself, as of its own latest extraction, and its report is appended to the
+    quality log. The lines of published files replace the catalog table ``transactions``; those of
+    held files replace ``held_lines``, where they carry their file and its broken checks. Returns the
+    decision on every file.
+    """
+    lines = standardized_lines(spark, data_dir, with_extract=True)
+    judged_at = lines.groupBy("extract_file").agg(F.max("extracted_at").cast("timestamp_ntz").alias("as_of"))
+    run_ts, log_path = _now(), output_path(spark, QUALITY_LOG)
+    counts = quality.gate_counts(lines.join(judged_at, "extract_file"), F.col("as_of"), batch="extract_file")
+    append_log(quality.report_rows(counts, run_ts, "extract_file"), log_path)
+    decisions = replace_table(
+        spark, quality.extract_decisions(_this_run(spark, log_path, run_ts), max_failure_rate), "extract_decisions", data_dir
+    )
+    judged = lines.join(decisions.select("extract_file", "broken_checks", "decision"), "extract_file")
+    held = judged.where("decision = 'held'").select(*CANONICAL_COLUMNS, *EXTRACT_COLUMNS, "broken_checks")
+    replace_table(spark, judged.where("decision = 'published'").select(*CANONICAL_COLUMNS), "transactions", data_dir)
+    replace_table(spark, held, "held_lines", data_dir)
+    return decisions
+
+
 def _as_of_end_of_extract(tx: DataFrame) -> dt.datetime:
     last = tx.agg(F.max("extracted_at")).first()[0]
     return (last or dt.datetime(1970, 1, 1)).replace(hour=23, minute=59, second=59, microsecond=999999)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import freshness, kpis, profile
+from ordersight.operators import customers, freshness, history, kpis, profile
 from ordersight.sources import order_extract
 from ordersight.plans.inputs import standardized_lines
 from ordersight.plans.inputs import with_relations as _with
@@ -116,3 +116,29 @@ EXTRACT_LATENCY_SQL = _with(
     freshness.EXTRACT_LATENCY_SQL,
     ("tx", _TX.replace("FROM order_lines", ", extracted_at, extract_file FROM order_lines")),
 )
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order line with the time in which it was current."""
+    return history.order_line_history(standardized_lines(spark, data_dir, with_extract=True))
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures as first reported and as known today."""
+    return history.monthly_restatement(order_line_history(spark, data_dir))
+
+
+def customer_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Share of every month's revenue and lines that its ``k`` largest customers hold."""
+    return customers.customer_concentration(standardized_lines(spark, data_dir), k)
+
+
+def category_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agreed name of every spelling of a category."""
+    return order_extract.category_name_map(standardized_lines(spark, data_dir))
+
+
+ORDER_LINE_HISTORY_SQL = _with(history.ORDER_LINE_HISTORY_SQL, ("tx", order_extract.EXTRACTED_LINES_SQL))
+MONTHLY_RESTATEMENT_SQL = _with(history.MONTHLY_RESTATEMENT_SQL, ("tx", order_extract.EXTRACTED_LINES_SQL))
+CUSTOMER_CONCENTRATION_SQL = _with(customers.CUSTOMER_CONCENTRATION_SQL, ("tx", _TX))
+CATEGORY_NAME_MAP_SQL = _with(order_extract.CATEGORY_NAME_MAP_SQL, ("tx", _TX))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,6 +176,18 @@ def ingest_profile(tx: DataFrame) -> DataFrame:
     )
 
 
+def category_name_map(tx: DataFrame) -> DataFrame:
+    """One agreed name for all spellings of a category that differ in capital letters only.
+
+    It is the most frequent spelling, and of equally frequent ones the last by code point, which
+    prefers small letters. Only the few distinct spellings are compared.
+    """
+    spellings = tx.where(F.col("category_name").isNotNull()).groupBy("category_name").agg(F.count("*").alias("lines"))
+    group = Window.partitionBy(F.lower("category_name"))
+    agreed = F.max(F.struct("lines", "category_name")).over(group)["category_name"]
+    return spellings.select("category_name", agreed.alias("agreed_name"), "lines")
+
+
 # Standardized order lines in DuckDB SQL over a view ``order_lines`` of the landed extract; tests
 # use it as the starting point of every expected-result query.
 STANDARDIZED_LINES_SQL = r"""
@@ -205,3 +217,13 @@ SELECT
   CASE WHEN NOT isnan(benefit_per_order) THEN benefit_per_order END AS benefit_per_order
 FROM order_lines
 """
+
+# The same with the extraction columns.
+EXTRACTED_LINES_SQL = STANDARDIZED_LINES_SQL.replace("FROM order_lines", ", extracted_at, extract_file FROM order_lines")
+
+# Expected result of ``category_name_map`` over standardized lines ``tx``.
+CATEGORY_NAME_MAP_SQL = """
+WITH s AS (SELECT category_name, count(*) AS lines FROM tx WHERE category_name IS NOT NULL GROUP BY 1)
+SELECT category_name, first_value(category_name) OVER (PARTITION BY lower(category_name) ORDER BY lines DESC, category_name DESC) AS agreed_name, lines
+FROM s
+"""

@@ -102,6 +102,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def newest_run(spark: SparkSession, path: str) -> str | None:
+    """The latest completely written ``run=<token>`` folder under ``path``, if there is one."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((str(status.getPath().getParent()) for status in found or []), default=None)
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Names of the data files directly under ``path`` (hidden and marker files skipped)."""
     if not path_exists(spark, path):
@@ -167,20 +175,33 @@ def export_bi_tables(tables: dict[str, DataFrame | None], out_dir: str) -> list[
 def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
     """Let catalog table ``name`` show the Parquet folder ``path`` from now on, and return it.
 
-    An existing table of the same columns is switched over by its location, so readers always find
-    it. The folder that it showed before is left in place.
+    An existing table of the same columns is switched over by its location. A partitioned table gets
+    a name of its own for every load, and ``name`` is a view that is switched over to it once its
+    partitions are known. Either way readers always find the table, and the folder that it showed
+    before is left in place.
     """
+    if partitioned:
+        loaded = f"{name}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+        spark.catalog.createTable(loaded, path=path, source="parquet")
+        spark.catalog.recoverPartitions(loaded)
+        return publish_view(spark, name, f"SELECT * FROM {loaded}")
     found = spark.read.parquet(path)
     if spark.catalog.tableExists(name):
         same = [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in found.schema]
-        if same and not partitioned:
+        if same:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or switch over the catalog view ``name``, which every session can read."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # a table of this name from before it became a view
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return spark.table(name)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.near_duplicates import shingle_sets
-from ordersight.llm.tables import connected_components, materialize
+from ordersight.llm.tables import connected_components, materialize, temporary_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -88,12 +88,13 @@ def _matrix(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, min_
     entries = materialize(
         _sets(chosen, words, min_percent, whole=True)
         .join(possible.select("digest", "node"), "digest")
-        .groupBy("node")
-        .agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+        .select("node", "n", "grams")
     ).select("node", "n", F.explode("grams").alias("gram"))
     frequency = entries.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
     rows = entries.join(frequency, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
-    return materialize(rows.select("node", "n", F.col("grams.gram").alias("grams")).where(size >= _needed(F.col("n"), min_percent)))
+    # a row that the table holds twice has every n-gram twice
+    rows = rows.select("node", "n", F.array_distinct("grams.gram").alias("grams"))
+    return materialize(rows.where(size >= _needed(F.col("n"), min_percent)), keep=True)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -171,7 +172,7 @@ def _multiply(min_percent: int):
     return multiply
 
 
-def _in_blocks(rows: DataFrame, min_percent: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
     """``rows`` (with their ``area``) once for every pair of blocks that they are multiplied in.
 
     Small areas share a block. Areas beyond one block are cut by size, as two similar sets are of the
@@ -201,7 +202,7 @@ def _in_blocks(rows: DataFrame, min_percent: int) -> DataFrame:
     return first.unionByName(placed.join(apart, ["area", "level", "block"]).select(*kept, F.lit(False).alias("first")))
 
 
-def _with_pivots(rows: DataFrame, turn: int) -> DataFrame:
+def _with_pivots(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
     """``rows`` of large areas in blocks, each together with the area's few random rows."""
     areas = materialize(
         rows.groupBy("area").agg(F.ceil(F.sum(F.greatest("n", F.lit(SMALLEST))) / BLOCK).alias("blocks"), F.count("*").alias("size"))
@@ -228,34 +229,35 @@ def _areas(postings: DataFrame, components: DataFrame | None) -> DataFrame:
     open_grams = members.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("hub")).where("x <> y")
     star = materialize(members.join(open_grams.select("gram", "hub"), "gram").select("node", "component", "hub").distinct())
     areas = connected_components(star.select(F.col("node").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "area")
-    return materialize(
+    return (
         star.select("node", "component").distinct().join(areas, "node", "left").select("node", "component", F.coalesce("area", "node").alias("area"))
     )
 
 
 def _links(matrix: DataFrame, min_percent: int) -> DataFrame | None:
-    """Components of the rows over all links."""
+    """Components of the rows over all links; None without any candidates."""
     rare = F.slice("grams", 1, F.size("grams") - _needed(F.col("n"), min_percent).cast("int") + 1)
     postings = materialize(matrix.select("node", F.explode(rare).alias("gram")))
     links = components = None
     for turn in range(PIVOT_ROUNDS + 1):
-        areas = _areas(postings, components)
+        with temporary_tables(matrix.sparkSession):
+            areas = materialize(_areas(postings, components), keep=True)
         if areas.isEmpty():
             break
         rows = areas.join(matrix, "node")
         large = rows.groupBy("area").agg(F.sum(F.greatest("n", F.lit(SMALLEST))).alias("weight")).where(F.col("weight") > BLOCK)
         large = materialize(large.select("area"))
+        parts = [(_in_blocks, rows)]
         if turn < PIVOT_ROUNDS:
-            whole = rows.join(large, "area", "left_anti")
-            blocks = [_in_blocks(whole, min_percent), _with_pivots(rows.join(large, "area", "left_semi"), turn)]
-        else:
-            blocks = [_in_blocks(rows, min_percent)]
-        for block in blocks:
-            found = materialize(block.groupBy("task").applyInArrow(_multiply(min_percent), "a long, b long"))
+            parts = [(_in_blocks, rows.join(large, "area", "left_anti")), (_with_pivots, rows.join(large, "area", "left_semi"))]
+        for arrange, part in parts:
+            with temporary_tables(matrix.sparkSession):
+                blocks = arrange(part, min_percent, turn)
+                found = materialize(blocks.groupBy("task").applyInArrow(_multiply(min_percent), "a long, b long"), keep=True)
             links = found if links is None else links.unionByName(found)
         components = connected_components(links)
         postings = postings.join(areas.join(large, "area", "left_semi"), "node", "left_semi")
-    return components
+    return None if components is None else materialize(components, keep=True)
 
 
 def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -273,7 +275,10 @@ def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int
     nodes = materialize(
         sets.where("digest is not null").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("smallest"))
     )
-    components = _links(_matrix(docs, sets, nodes, shingle_words, min_percent), min_percent)
+    with temporary_tables(docs.sparkSession):
+        with temporary_tables(docs.sparkSession):
+            matrix = _matrix(docs, sets, nodes, shingle_words, min_percent)
+        components = _links(matrix, min_percent)
     if components is not None:
         grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lowest = grouped.groupBy("component").agg(F.min("smallest").alias("lowest"))

@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.sources.storage import checkpoint_dir, new_token
 
+# Folders written since each ``temporary_tables`` block that is open began, innermost last.
+_written: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` wrote within the block when it ends, except tables to keep.
+
+    Nothing that is still to be computed may depend on those tables.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in _written.pop():
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read rather than a recomputation, and the
-    table's size on disk is then known to Spark when it chooses between join strategies.
+    table's size on disk is then known to Spark when it chooses between join strategies. With
+    ``keep`` the table outlives the innermost block of :func:`temporary_tables`.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/table-{new_token()}"
+    scopes = _written[:-1] if keep else _written
+    if scopes:
+        scopes[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -42,6 +68,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes logarithmic in the number of nodes. Minima are pre-aggregated before each shuffle, so a
     node with very many links does not gather them in one task.
     """
+    with temporary_tables(links.sparkSession):
+        return materialize(_contracted(links), keep=True)
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct()
     )
@@ -65,7 +96,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.greatest("x", "y").alias("hi"), F.least("x", "y").alias("lo"))
             .distinct()
         )
-    return materialize(members)
+    return members
 
 
 def _renamed(roots: DataFrame, node: str, root: str) -> DataFrame:

@@ -139,9 +139,13 @@ def votes(kind: str, text: str, start: int, end: int) -> tuple[int, int, int, in
 def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """``(start, kind, end, profile)`` of candidates that touch no base span and no earlier candidate."""
     found = []
+    covered = bytearray(len(text))
+    for start, _, end in taken:
+        covered[start:end] = b"\1" * (end - start)
     for kind, pattern in _LOOSE.items():
         for m in pattern.finditer(text):
-            if all(m.end() <= t[0] or t[2] <= m.start() for t in (*taken, *found)):
+            if covered.find(1, m.start(), m.end()) < 0:
+                covered[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 profile = LOOSE_KINDS.index(kind)
                 for vote in votes(kind, text, m.start(), m.end()):
                     profile = profile * 3 + vote

@@ -31,11 +31,21 @@ _FIRST, _LAST = ord("+"), ord("z")
 _SYMBOLS = _LAST - _FIRST + 1
 
 
+# Matches whose spans are gathered at a time; an array is copied whenever a span is added to it.
+_SLICE = 256
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and deep inside it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, kind: str, keep=None) -> Column:
     """``(start, kind, end)`` of all matches, leftmost first, in code points.
 
     The pieces between matches and the matches themselves alternate, so their lengths add up to the
-    positions. ``keep`` filters matches after they have consumed their text.
+    positions: first over whole slices of matches, then within each slice. ``keep`` filters matches
+    after they have consumed their text.
     """
     pieces = F.split(text, PATTERNS[kind], -1)
     found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
@@ -49,8 +59,21 @@ def _spans(text: Column, kind: str, keep=None) -> Column:
         kept = x["match"].isNotNull() if keep is None else x["match"].isNotNull() & keep(x["match"])
         return F.struct(end.alias("at"), F.when(kept, F.concat(s["spans"], F.array(span))).otherwise(s["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(PATTERNS[kind]), F.aggregate(parts, start, step, lambda s: s["spans"])).otherwise(none)
+    def length(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda n, x: n + F.char_length(x["piece"]) + F.coalesce(F.char_length(x["match"]), F.lit(0)))
+
+    def positions(slices: Column) -> Column:
+        return F.aggregate(slices, F.array(F.lit(0)), lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + length(part))))
+
+    def gathered(slices: Column) -> Column:
+        placed = F.arrays_zip(slices.alias("part"), F.slice(positions(slices), 1, F.size(slices)).alias("at"))
+        begin = lambda x: F.struct(x["at"].alias("at"), none.alias("spans"))
+        return F.flatten(F.transform(placed, lambda x: F.aggregate(x["part"], begin(x), step, lambda s: s["spans"])))
+
+    sliced = lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.size(all_parts), F.lit(_SLICE)), lambda i: F.slice(all_parts, i, _SLICE)
+    )
+    return F.when(text.rlike(PATTERNS[kind]), _bound(_bound(parts, sliced), gathered)).otherwise(none)
 
 
 def known_formats(df: DataFrame, text: str = "text") -> DataFrame:

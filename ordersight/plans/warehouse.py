@@ -68,10 +68,6 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFr
     return {"stg_order_items": staging, "fct_weekly_demand": weekly} | dict(zip(names, made)), dict(zip(marts, views))
 
 
-class WarehouseIncomplete(RuntimeError):
-    """A published table or view cannot be read."""
-
-
 def verify_names(spark: SparkSession, database: str, tables: list[str], views: list[str]) -> DataFrame:
     """Read every name in a new session: its kind, ``OK`` or ``FAIL``, and its row count if it can be read."""
     reader = spark.newSession()
@@ -96,7 +92,7 @@ def verify_warehouse(spark: SparkSession, data_dir: str, fail_job: bool = False)
     report = verify_names(spark, database_of(data_dir), list(tables), list(views))
     failed = [r["name"] for r in report.where("status = 'FAIL'").collect()] if fail_job else []
     if failed:
-        raise WarehouseIncomplete("cannot read " + ", ".join(failed))
+        raise warehouse.WarehouseIncomplete("cannot read " + ", ".join(failed))
     return report
 
 

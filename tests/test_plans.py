@@ -15,7 +15,15 @@ BOUNDED_TOP_K = {"top_categories", "forecast_leaderboard"}
 # Jobs whose models run in Python workers.
 MODEL_JOBS = {"forecast_holt_winters", "forecast_trend_seasonal"}
 # Jobs that write as they run; their plans are covered by the stage tests.
-EAGER = {"quality_gate_run", "quality_matrix", "governed_access_audit", "promote_order_items"}
+EAGER = {
+    "quality_gate_run",
+    "quality_matrix",
+    "governed_access_audit",
+    "promote_order_items",
+    "load_warehouse",
+    "verify_warehouse",
+    "forecast_tier_comparison",
+}
 
 
 def _lazy_jobs():

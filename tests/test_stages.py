@@ -66,8 +66,15 @@ def test_a_failing_stage_stops_the_run_and_is_logged(spark, data_root):
     assert [(row["stage"], row["status"]) for row in log] == [("ingest", "FAILED")]
 
 
-def test_a_run_without_forecast_exports_and_summarizes_the_rest(spark, data_root):
+def test_forecast_tables_of_an_earlier_run_are_used(spark, refreshed):
+    r, _ = refreshed
+    found = stages._read_if_made(spark, stages.refresh_for(spark, r.data_dir), "forecast_accuracy")
+    assert sorted(found.collect()) == sorted(spark.read.parquet(r.path("forecast_accuracy")).collect())
+
+
+def test_a_run_without_forecast_exports_and_summarizes_the_rest(spark, data_root, scratch_dir):
     r = stages.refresh_for(spark, f"{data_root}/sf0.001", database="ordersight_no_forecast")
+    r.root = scratch_dir  # no earlier run has left a forecast there
     log = stages.refresh_all(spark, r, skip_forecast=True).collect()
     assert [row["stage"] for row in log] == [name for name in stages.STAGE_ORDER if name != "forecast"]
     assert all(row["status"] == "SUCCESS" for row in log)

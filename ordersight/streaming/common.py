@@ -1,67 +1,71 @@
-"""Shared pieces of the streaming jobs: the order-line file stream and idempotent batch writes.
-
-Jobs consume extract files from a landing folder with a file-stream source, in arrival order, in
-micro-batches of at most ``max_files`` files. Each job keeps the stream checkpoint (consumed
-files) under its state folder. Batch outputs are written to ``.../batch_id=<n>/attempt=<token>``
-folders and readers keep only the latest attempt of each batch, so a batch replayed after a crash
-supersedes its earlier attempt instead of adding to it (exactly-once results from an at-least-once
-sink), and nothing is ever deleted.
+"""Shared pieces of the streaming jobs: the order-line file stream, kept state and appended rows.
+
+Jobs read extract files from a landing folder in arrival order, in micro-batches of at most
+``max_files`` files, process what has arrived and stop, so that a scheduler can repeat them. A job's
+checkpoint under its state folder records the files it has read. What a job has to remember is the
+state of its aggregation, which the checkpoint holds too: :func:`keep_state` updates it and
+:func:`read_state` returns it as a table. Rows that never change are appended to Parquet tables by
+the file sink, whose log makes a repeated micro-batch count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from ordersight.sources.storage import new_token, path_exists
+from ordersight.sources.order_extract import EXTRACT_COLUMNS, standardize
+from ordersight.sources.storage import path_exists
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on the executors' disks instead of in their memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def order_line_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 200) -> DataFrame:
-    """Order lines arriving as Parquet files under ``landing`` (one folder level of files)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{landing.rstrip('/')}/*")
+    """Standardized order lines from the Parquet files that arrive in folder ``landing``."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", True)
+    return standardize(files.parquet(landing), keep=EXTRACT_COLUMNS)
 
 
-def run_batches(
-    stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
-    state_dir: str,
-    name: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run ``handler`` on each micro-batch with a checkpoint under ``state_dir``.
+def _run(stream: DataFrame, sink: str, mode: str, state_dir: str, name: str, **options: str) -> None:
+    conf = stream.sparkSession.conf
+    writer = stream.writeStream.format(sink).outputMode(mode).options(**options)
+    writer = writer.option("checkpointLocation", _checkpoint(state_dir, name)).trigger(availableNow=True)
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
-    With ``available_now`` the query processes what has arrived and stops (a scheduled run);
-    otherwise it keeps running.
-    """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/_checkpoint/{name}")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.queryName(f"{name}_{abs(hash(state_dir)) % 10**8}").start()
-    if available_now:
-        query.awaitTermination()
-    return query
+
+def _checkpoint(state_dir: str, name: str) -> str:
+    return f"{state_dir.rstrip('/')}/_checkpoint/{name}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write this attempt of a batch's slice of a table (a replay writes a newer attempt)."""
-    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={new_token()}")
+def keep_state(totals: DataFrame, state_dir: str, name: str) -> None:
+    """Bring the state of a streaming aggregation up to date with the input that has arrived."""
+    _run(totals, "noop", "update", state_dir, name)
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame | None:
-    """The latest attempt of every batch slice of a table written by :func:`write_batch`.
+def read_state(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """State of an aggregation by :func:`keep_state`: the grouping columns, then the aggregates' buffers.
 
-    Returns None when nothing was written yet. The rows are read by ``schema`` (without the folder
-    columns), so a folder that a stopped write left without data is an empty table; the result
-    carries ``batch_id`` but not ``attempt``.
+    None before the first input.
     """
-    if not path_exists(spark, table):
+    checkpoint = _checkpoint(state_dir, name)
+    if not path_exists(spark, f"{checkpoint}/state"):
         return None
-    parsed = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = [f for f in parsed.fields if f.name not in ("batch_id", "attempt")]
-    folders = [T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())]
-    rows = spark.read.option("basePath", table).schema(T.StructType(fields + folders)).parquet(table)
-    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+
+
+def append_rows(rows: DataFrame, state_dir: str, name: str) -> None:
+    """Append the rows of a stream to Parquet table ``name``, each once."""
+    _run(rows, "parquet", "append", state_dir, name, path=f"{state_dir.rstrip('/')}/{name}")
+
+
+def read_rows(spark: SparkSession, state_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """Table ``name`` as appended so far."""
+    path = f"{state_dir.rstrip('/')}/{name}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -1,113 +1,93 @@
 """Streaming daily on-time delivery with a close rule and a side output for late lines.
 
-A line belongs to its order day when it was extracted before the end of the seventh day after
-that day (midnight of day + 8); otherwise it is late. That rule depends only on the line, so the
-final numbers do not depend on batch sizes. Each micro-batch:
-
-1. writes its per-day partial counts of in-time lines (state, idempotent per batch),
-2. writes late and undated lines to the late-lines side output,
-3. advances the clock to the latest extraction time seen, and emits every day that the clock has
-   closed and that was not emitted before (append-only output: a day is emitted once, when closed).
+A line belongs to its order day when it was extracted before the end of the seventh day after that
+day (midnight of day + 8); otherwise it is late. That rule depends only on the line, so the numbers
+do not depend on batch sizes. The stream's state holds a few counts per day. A day is closed
+once a line was extracted after its last hour, and from then on its counts stay as they are.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.functions.columns import on_time, round_half_even
-from ordersight.sources.order_extract import EXTRACT_COLUMNS, standardize
-from ordersight.streaming.common import order_line_stream, read_batches, run_batches, write_batch
+from ordersight.sources.order_extract import EXTRACTED_LINES_SQL
+from ordersight.streaming.common import append_rows, keep_state, order_line_stream, read_rows, read_state
 
 CLOSE_AFTER_DAYS = 8
-COUNTS_SCHEMA = "order_day date, lines bigint, on_time_lines bigint, batch_id int"
-CLOCK_SCHEMA = "clock timestamp_ntz, batch_id int"
+COUNTS_SCHEMA = "order_day date, in_time boolean, on_time boolean, n long, clock timestamp_ntz"
+
+
+def _deadline(day: str):
+    return F.date_add(day, CLOSE_AFTER_DAYS).cast("timestamp_ntz")
 
 
-def classify(lines: DataFrame, close_after_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
-    """Adds ``order_day`` and ``in_time`` (extracted before midnight of order_day + close_after_days)."""
-    day = F.col("order_date").cast("date")
-    deadline = F.date_add(day, close_after_days).cast("timestamp_ntz")
-    return lines.withColumn("order_day", day).withColumn(
-        "in_time", F.coalesce(F.col("extracted_at").cast("timestamp_ntz") < deadline, F.lit(False))
+def classify(lines: DataFrame) -> DataFrame:
+    """Adds ``order_day`` and ``in_time``: extracted before the day's deadline. Undated lines are late."""
+    dated = lines.withColumn("order_day", F.col("order_date").cast("date"))
+    in_time = F.col("extracted_at").cast("timestamp_ntz") < _deadline("order_day")
+    return dated.withColumn("in_time", F.coalesce(in_time, F.lit(False)))
+
+
+def day_counts(lines: DataFrame) -> DataFrame:
+    """Per order day, in time or late, on time or not: the number of lines and their latest extraction."""
+    return lines.groupBy("order_day", "in_time", F.coalesce(on_time(), F.lit(False)).alias("on_time")).agg(
+        F.count("*").alias("n"), F.max(F.col("extracted_at").cast("timestamp_ntz")).alias("clock")
     )
 
 
-def _otif(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "otif_pct", round_half_even(F.when(F.col("lines") > 0, F.col("on_time_lines") / F.col("lines") * 100), 1)
+def daily_otif(spark: SparkSession, state_dir: str, closed_only: bool = True) -> DataFrame:
+    """On-time delivery per order day after the last run, of closed days or of all days so far."""
+    state = read_state(spark, state_dir, "day_counts")
+    counts = spark.createDataFrame([], COUNTS_SCHEMA) if state is None else state.toDF(*T.StructType.fromDDL(COUNTS_SCHEMA).names)
+
+    def lines(of):
+        return F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0))
+
+    days = counts.where(F.col("order_day").isNotNull()).groupBy("order_day").agg(
+        lines(F.col("in_time")).alias("lines"),
+        lines(F.col("in_time") & F.col("on_time")).alias("on_time_lines"),
+        lines(~F.col("in_time")).alias("late_lines"),
     )
+    if closed_only:
+        now = counts.agg(F.max("clock").alias("now"))
+        days = days.join(F.broadcast(now), F.col("now") >= _deadline("order_day"))
+    share = F.when(F.col("lines") > 0, F.col("on_time_lines") / F.col("lines") * 100)
+    return days.select("order_day", "lines", "on_time_lines", round_half_even(share, 1).alias("otif_pct"), "late_lines")
+
+
+def late_lines(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    """Lines that arrived after their day's deadline or have no order date; ``schema`` names their columns."""
+    return read_rows(spark, state_dir, "late_lines", schema)
 
 
 def stream_daily_otif(
     spark: SparkSession, landing: str, state_dir: str, schema: T.StructType, max_files: int = 200
 ) -> DataFrame:
-    """Run the stream over the available input; returns the final per-day table.
+    """Count the lines that landed since the last run; returns all days so far, open ones included.
 
-    The final table holds the emitted (closed) days plus the days still open at the end of the
-    input, each with the late arrivals counted for it.
+    :func:`daily_otif` gives the closed days alone, and :func:`late_lines` the lines set aside.
     """
-    root = state_dir.rstrip("/")
-    counts_path, late_path = f"{root}/day_counts", f"{root}/late_lines"
-    clock_path, emitted_path = f"{root}/clock", f"{root}/daily_otif"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = classify(standardize(batch, keep=EXTRACT_COLUMNS))
-        counts = (
-            lines.where(F.col("in_time"))
-            .groupBy("order_day")
-            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(on_time()).alias("on_time_lines"))
-        )
-        write_batch(counts, counts_path, batch_id)
-        write_batch(lines.where(~F.col("in_time")).drop("in_time"), late_path, batch_id)
-        seen = lines.agg(F.max(F.col("extracted_at").cast("timestamp_ntz"))).first()[0]
-        earlier = read_batches(spark, clock_path, CLOCK_SCHEMA)
-        prior = earlier.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0] if earlier else None
-        clock = max([t for t in (seen, prior) if t is not None], default=None)
-        write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), clock_path, batch_id)
-        if clock is None:
-            return
-        # day D closes once the clock reaches midnight of D + 8, i.e. D <= date(clock - 8 days)
-        last_closed = (clock - dt.timedelta(days=CLOSE_AFTER_DAYS)).date()
-        all_counts = read_batches(spark, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") <= batch_id)
-        closed = all_counts.where(F.col("order_day") <= F.lit(last_closed)).groupBy("order_day").agg(
-            F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines")
-        )
-        done = read_batches(spark, emitted_path, "order_day date")
-        if done is not None:
-            closed = closed.join(done.where(F.col("batch_id") < batch_id).select("order_day"), "order_day", "left_anti")
-        write_batch(_otif(closed), emitted_path, batch_id)
-
-    run_batches(order_line_stream(spark, landing, schema, max_files), handle, state_dir, "daily_otif")
-    return final_daily_otif(spark, state_dir)
-
-
-def final_daily_otif(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per event day: in-time lines, on-time lines, OTIF % and late lines, after the input so far."""
-    root = state_dir.rstrip("/")
-    counts = read_batches(spark, f"{root}/day_counts", COUNTS_SCHEMA)
-    days = (
-        counts.where(F.col("order_day").isNotNull())
-        .groupBy("order_day")
-        .agg(F.sum("lines").alias("lines"), F.sum("on_time_lines").alias("on_time_lines"))
-        if counts is not None
-        else spark.createDataFrame([], "order_day date, lines bigint, on_time_lines bigint")
-    )
-    late = read_batches(spark, f"{root}/late_lines", "order_day date")
-    late_counts = (
-        late.where(F.col("order_day").isNotNull()).groupBy("order_day").agg(F.count(F.lit(1)).alias("late_lines"))
-        if late is not None
-        else spark.createDataFrame([], "order_day date, late_lines bigint")
-    )
-    joined = days.join(late_counts, "order_day", "full")
-    return _otif(
-        joined.select(
-            "order_day",
-            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-            F.coalesce(F.col("on_time_lines"), F.lit(0)).cast("bigint").alias("on_time_lines"),
-            F.coalesce(F.col("late_lines"), F.lit(0)).cast("bigint").alias("late_lines"),
-        )
-    ).select("order_day", "lines", "on_time_lines", "otif_pct", "late_lines").orderBy("order_day")
+    lines = classify(order_line_stream(spark, landing, schema, max_files))
+    keep_state(day_counts(lines), state_dir, "day_counts")
+    append_rows(lines.where(~F.col("in_time")).drop("in_time"), state_dir, "late_lines")
+    return daily_otif(spark, state_dir, closed_only=False)
+
+
+# Expected result, open days included, over the landed lines ``order_lines``.
+STREAM_DAILY_OTIF_SQL = f"""
+WITH t AS (
+  SELECT CAST(order_date AS DATE) AS order_day,
+         coalesce(extracted_at < CAST(order_date AS DATE) + INTERVAL {CLOSE_AFTER_DAYS} DAY, false) AS in_time,
+         coalesce(ship_days_actual <= ship_days_scheduled, false) AS on_time
+  FROM ({EXTRACTED_LINES_SQL})
+), d AS (
+  SELECT order_day, count_if(in_time) AS lines, count_if(in_time AND on_time) AS on_time_lines, count_if(NOT in_time) AS late_lines
+  FROM t WHERE order_day IS NOT NULL GROUP BY 1
+)
+SELECT order_day, lines, on_time_lines,
+       CASE WHEN lines > 0 THEN round_even(on_time_lines / lines * 1000, 0) / 10 END AS otif_pct, late_lines
+FROM d
+"""

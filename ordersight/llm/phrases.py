@@ -36,6 +36,8 @@ GROUP_ROWS = 1_000_000
 EXTENDED_PREFIXES = 1_000_000
 SLOTS = 1 << 24
 _SLICES = 256
+# Text whose suffixes are gathered before equal ones become one row; it takes some twenty times as much memory.
+GATHERED_BYTES = 8 << 20
 
 _WORD = ~tokens.byte_class((0x20, 0x20), (0x09, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _BREAK = tokens.byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
@@ -138,7 +140,7 @@ def _suffixes(texts: DataFrame, filled: np.ndarray) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, names=[*_LEVELS, "lang", "word", "count"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in tokens.smaller_batches(whole, 1, GATHERED_BYTES)):
             names, chunks = _read(batch)
             paths, totals = [], np.zeros(len(names), dtype=np.int64)
             seen, texts_seen = [], []
@@ -164,9 +166,14 @@ def _suffixes(texts: DataFrame, filled: np.ndarray) -> DataFrame:
                 empty = [np.zeros(len(first), dtype=np.uint64)] * (MAX_WORDS - 1)
                 lang = pa.array(names, pa.string()).take(pa.array(langs[first]))
                 yield rows([ids[first], *empty], lang, word, np.bincount(inverse, weights=counts, minlength=len(first)))
-                path = np.concatenate(paths, axis=1)
                 factors = tokens.codes(MAX_WORDS, 43)[:, None]
-                _, index, counts = np.unique(tokens.mix((path * factors).sum(axis=0, dtype=np.uint64)), return_index=True, return_counts=True)
+                keys = np.concatenate([tokens.mix((path * factors).sum(axis=0, dtype=np.uint64)) for path in paths])
+                _, index, counts = np.unique(keys, return_index=True, return_counts=True)
+                path = np.concatenate(paths, axis=1)
+                paths.clear()
+                # neighbours with equal first words take less room in files and shuffles
+                order = np.lexsort((path[1, index], path[0, index]))
+                index, counts = index[order], counts[order]
                 none = pa.nulls(len(index), pa.string())
                 yield rows(path[:, index], none, none, counts)
             yield rows([np.zeros(len(names), dtype=np.uint64)] * MAX_WORDS, pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), totals)

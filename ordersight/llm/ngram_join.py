@@ -49,6 +49,7 @@ def _sets(docs: DataFrame, words: int, min_percent: int, whole: bool) -> DataFra
     """Per row its ``doc_id``, number of n-grams, their ``digest`` and the n-grams as sorted hashes.
 
     Without ``whole`` only the smallest hashes are kept: 1.5 times as many as may lack a partner.
+    ``kept`` is their number, so that joins which only need it leave the hashes where they are.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,14 +63,15 @@ def _sets(docs: DataFrame, words: int, min_percent: int, whole: bool) -> DataFra
                         batch.column(0).slice(row, len(sets)),
                         pa.array(sizes, pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                        pa.array(np.minimum(sizes, kept), pa.int64()),
                         pa.array([s[:k].view(np.int64) for s, k in zip(sets, kept)], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n", "digest", "grams"],
+                    names=["doc_id", "n", "digest", "kept", "grams"],
                 )
                 row += len(sets)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        read, "doc_id long, n long, digest binary, grams array<long>"
+        read, "doc_id long, n long, digest binary, kept long, grams array<long>"
     )
 
 
@@ -78,23 +80,25 @@ def _matrix(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, min_
     entries = sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("grams").alias("gram"))
     repeated = entries.groupBy("gram").count().where("count > 1").select("gram")
     shared = entries.join(repeated, "gram", "left_semi").groupBy("node").count()
-    size = F.size("grams")
     possible = materialize(
-        sets.join(shared, "node").where(F.col("count") >= size - F.col("n") + _needed(F.col("n"), min_percent)).select("node", "doc_id", "digest")
+        sets.join(shared, "node")
+        .where(F.col("count") >= F.col("kept") - F.col("n") + _needed(F.col("n"), min_percent))
+        .select("node", "doc_id", "digest")
     )
     chosen = docs.select("doc_id", "text").join(
         possible.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi"
     )
-    entries = materialize(
+    whole = materialize(
         _sets(chosen, words, min_percent, whole=True)
         .join(possible.select("digest", "node"), "digest")
         .select("node", "n", "grams")
-    ).select("node", "n", F.explode("grams").alias("gram"))
+    )
+    entries = whole.select("node", F.explode("grams").alias("gram"))
     frequency = entries.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
-    rows = entries.join(frequency, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
+    rows = entries.join(frequency, "gram").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
     # a row that the table holds twice has every n-gram twice
-    rows = rows.select("node", "n", F.array_distinct("grams.gram").alias("grams"))
-    return materialize(rows.where(size >= _needed(F.col("n"), min_percent)), keep=True)
+    rows = rows.select("node", F.array_distinct("grams.gram").alias("grams")).join(whole.select("node", "n").distinct(), "node")
+    return materialize(rows.where(F.size("grams") >= _needed(F.col("n"), min_percent)).select("node", "n", "grams"), keep=True)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

@@ -371,3 +371,22 @@ def test_stage_table_round_trips_and_csv_fallback(spark, scratch_dir):
     written = dict(export_bi_tables({"a": tx, "b": None}, f"{scratch_dir}/exports"))
     assert list(written) == ["a"]
     assert spark.read.option("header", True).csv(written["a"]).count() == 3
+
+
+def test_order_dates_are_cut_at_plain_characters(spark):
+    texts = {
+        "1/6/2015 9:02": dt.datetime(2015, 1, 6, 9, 2),
+        "12/31/2017 23:59": dt.datetime(2017, 12, 31, 23, 59),
+        "13/1/2015 9:02": None,
+        "2/30/2015 9:02": None,
+        "1/6/2015 24:00": None,
+        "1/6/2015 9:02:11": None,
+        "1/6/15 9:02": None,
+        "2015-01-06 09:02": None,
+        "": None,
+        None: None,
+    }
+    parsed = standardize(spark.createDataFrame([(t,) for t in texts], "order_date string").repartition(1))
+    assert [r.order_date for r in parsed.collect()].count(None) == 8
+    assert {r.order_date for r in parsed.collect()} == set(texts.values())
+    assert "split(" not in parsed._jdf.queryExecution().executedPlan().toString()

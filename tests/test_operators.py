@@ -7,6 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from ordersight.functions.columns import hash_below, hash_uniform
 from ordersight.operators import demand, detectors, governance, injection, kpis, quality, runs, scoring, warehouse
 from ordersight.sources.order_extract import standardize
 from tests.helpers import lines
@@ -390,3 +391,11 @@ def test_order_dates_are_cut_at_plain_characters(spark):
     assert [r.order_date for r in parsed.collect()].count(None) == 8
     assert {r.order_date for r in parsed.collect()} == set(texts.values())
     assert "split(" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("rate", [0.0, 2.0**-33, 0.004, 0.5, 1.0 - 2.0**-33, 1.0, 2.0])
+def test_draws_below_a_rate_are_told_without_making_numbers(spark, rate):
+    keys = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("key"))
+    draws = keys.select(hash_below("a", F.col("key"), rate).alias("hit"), (hash_uniform("a", F.col("key")) < rate).alias("want"))
+    assert draws.where(~F.col("hit").eqNullSafe(F.col("want"))).count() == 0
+    assert "conv(" not in keys.select(hash_below("a", F.col("key"), rate))._jdf.queryExecution().executedPlan().toString()

@@ -176,14 +176,17 @@ def _multiply(min_percent: int):
     return multiply
 
 
-def _in_blocks(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
-    """``rows`` (with their ``area``) once for every pair of blocks that they are multiplied in.
+def _weight() -> Column:
+    """What the rows of a group count against ``BLOCK``."""
+    return F.sum(F.greatest(F.col("n"), F.lit(SMALLEST)))
+
+
+def _in_blocks(rows: DataFrame, areas: DataFrame, min_percent: int) -> DataFrame:
+    """``rows`` of the given areas once for every pair of blocks that they are multiplied in.
 
     Small areas share a block. Areas beyond one block are cut by size, as two similar sets are of the
     same or of neighbouring size classes, and then at random.
     """
-    weight = F.sum(F.greatest(F.col("n"), F.lit(SMALLEST)))
-    areas = materialize(rows.groupBy("area").agg(weight.alias("weight")))
     small = F.col("weight") <= BLOCK // 8
     shared = int((areas.where(small).agg(F.sum("weight")).first()[0] or 0) // (BLOCK // 2)) + 1
     level = F.floor(F.log("n") / math.log(100 / min_percent))
@@ -192,13 +195,14 @@ def _in_blocks(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
         F.when(F.col("weight") <= BLOCK, 0).otherwise(level).alias("level"),
         *[c for c in rows.columns if c != "area"],
     )
-    blocks = placed.groupBy("area", "level").agg(F.ceil(weight / BLOCK).alias("blocks"))
+    blocks = placed.groupBy("area", "level").agg(F.ceil(_weight() / BLOCK).alias("blocks"))
     blocks = blocks.withColumn("blocks", F.when(F.col("area") < 0, 1).otherwise(F.col("blocks")))
     placed = materialize(placed.join(blocks, ["area", "level"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).drop("blocks"))
     one = placed.select("area", "level", "block").distinct()
     two = one.select("area", F.col("level").alias("level2"), F.col("block").alias("block2"))
+    task = F.struct(F.lit(-1).cast("long").alias("area"), F.monotonically_increasing_id().alias("task"))
     pairs = materialize(
-        one.join(two, "area").where("level2 = level + 1 or (level2 = level and block2 >= block)").withColumn("task", F.monotonically_increasing_id())
+        one.join(two, "area").where("level2 = level + 1 or (level2 = level and block2 >= block)").withColumn("task", task)
     )
     kept = ["task", "node", "component", "n", "grams"]
     first = placed.join(pairs, ["area", "level", "block"]).select(*kept, F.lit(True).alias("first"))
@@ -206,12 +210,9 @@ def _in_blocks(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
     return first.unionByName(placed.join(apart, ["area", "level", "block"]).select(*kept, F.lit(False).alias("first")))
 
 
-def _with_pivots(rows: DataFrame, min_percent: int, turn: int) -> DataFrame:
-    """``rows`` of large areas in blocks, each together with the area's few random rows."""
-    areas = materialize(
-        rows.groupBy("area").agg(F.ceil(F.sum(F.greatest("n", F.lit(SMALLEST))) / BLOCK).alias("blocks"), F.count("*").alias("size"))
-    )
-    sized = rows.join(areas, "area")
+def _with_pivots(rows: DataFrame, areas: DataFrame, turn: int) -> DataFrame:
+    """``rows`` of the given large areas in blocks, each together with the area's few random rows."""
+    sized = rows.join(areas.select("area", "size", F.ceil(F.col("weight") / BLOCK).alias("blocks")), "area")
     kept = ["area", "task", "node", "component", "n", "grams"]
     chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
     pivots = sized.where(chance * F.col("size") < PIVOTS).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -249,17 +250,17 @@ def _links(matrix: DataFrame, min_percent: int) -> DataFrame | None:
         if areas.isEmpty():
             break
         rows = areas.join(matrix, "node")
-        large = rows.groupBy("area").agg(F.sum(F.greatest("n", F.lit(SMALLEST))).alias("weight")).where(F.col("weight") > BLOCK)
-        large = materialize(large.select("area"))
-        parts = [(_in_blocks, rows)]
-        if turn < PIVOT_ROUNDS:
-            parts = [(_in_blocks, rows.join(large, "area", "left_anti")), (_with_pivots, rows.join(large, "area", "left_semi"))]
-        for arrange, part in parts:
-            with temporary_tables(matrix.sparkSession):
-                blocks = arrange(part, min_percent, turn)
-                found = materialize(blocks.groupBy("task").applyInArrow(_multiply(min_percent), "a long, b long"), keep=True)
-            links = found if links is None else links.unionByName(found)
+        weights = materialize(rows.groupBy("area").agg(_weight().alias("weight"), F.count("*").alias("size")))
+        large = weights.where((F.col("weight") > BLOCK) & F.lit(turn < PIVOT_ROUNDS))
+        with temporary_tables(matrix.sparkSession):
+            blocks = _in_blocks(rows, weights.join(large.select("area"), "area", "left_anti"), min_percent)
+            if any_large := not large.isEmpty():
+                blocks = blocks.unionByName(_with_pivots(rows, large, turn))
+            found = materialize(blocks.groupBy("task").applyInArrow(_multiply(min_percent), "a long, b long"), keep=True)
+        links = found if links is None else links.unionByName(found)
         components = connected_components(links)
+        if not any_large:
+            break
         postings = postings.join(areas.join(large, "area", "left_semi"), "node", "left_semi")
     return None if components is None else materialize(components, keep=True)
 

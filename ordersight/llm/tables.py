@@ -73,16 +73,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    edges = materialize(
-        links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct()
-    )
+    edges = materialize(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo"))
     members = edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).limit(0)
     while not edges.isEmpty():
-        roots = materialize(edges.groupBy("hi").agg(F.min("lo").alias("root")))
-        while not (deeper := roots.join(_renamed(roots, "root", "above"), "root")).isEmpty():
-            roots = materialize(
-                roots.join(deeper.select("hi", "above"), "hi", "left").select("hi", F.coalesce("above", "root").alias("root"))
-            )
+        roots, open_chains = materialize(edges.groupBy("hi").agg(F.min("lo").alias("root"))), True
+        while open_chains:
+            # two steps up at a time; a chain is open while its node could take both
+            above = roots.join(_renamed(roots, "root", "above"), "root", "left").join(_renamed(roots, "above", "top"), "above", "left")
+            stepped = materialize(above.select("hi", F.coalesce("top", "above", "root").alias("root"), F.col("top").isNotNull().alias("open")))
+            roots, open_chains = stepped.select("hi", "root"), stepped.agg(F.max("open")).first()[0]
         members = (
             members.join(_renamed(roots, "component", "root"), "component", "left")
             .select("node", F.coalesce("root", "component").alias("component"))

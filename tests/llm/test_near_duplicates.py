@@ -61,3 +61,17 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100} or found == {**{i: 0 for i in range(1, 41)}, 101: 100}
+
+
+def test_components_take_few_jobs(spark):
+    """Chains of 40 nodes in mixed order; every job costs time, however small the graph."""
+    draw = random.Random(5)
+    nodes = draw.sample(range(10_000), 400)
+    links = [(a, b) for i, (a, b) in enumerate(zip(nodes, nodes[1:])) if i % 40 != 39]
+    spark.sparkContext.setJobGroup("components", "")
+    try:
+        found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert {n: found.get(n, n) for n in nodes} == {n: min(nodes[i : i + 40]) for i in range(0, 400, 40) for n in nodes[i : i + 40]}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("components")) <= 68

@@ -120,9 +120,12 @@ def full_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach ``min_percent`` Jaccard similarity."""
+    """The pairs ``(a, b)`` whose full sets reach ``min_percent`` Jaccard similarity.
+
+    A set is far larger than a pair, so those that no pair names are left out before the shuffle.
+    """
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b"), "b", "left_semi")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(a, "a")
@@ -239,7 +242,7 @@ def near_duplicates(
     )
     shared = candidates.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
     buckets = materialize(candidates.join(shared.select("bucket"), "bucket", "left_semi"))
-    nodes = buckets.select(F.col("node").alias("doc_id")).distinct()
+    nodes = materialize(buckets.select(F.col("node").alias("doc_id")).distinct())
     sets = materialize(full_sets(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi"), shingle_words))
 
     links, tried = materialize(_repeated_id_links(linkable, folded)), None

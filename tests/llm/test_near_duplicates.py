@@ -75,3 +75,12 @@ def test_components_take_few_jobs(spark):
         spark.sparkContext.setJobGroup("", "")
     assert {n: found.get(n, n) for n in nodes} == {n: min(nodes[i : i + 40]) for i in range(0, 400, 40) for n in nodes[i : i + 40]}
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("components")) <= 68
+
+
+def test_only_sets_named_by_a_pair_are_shuffled(spark, capsys):
+    sets = spark.range(6).selectExpr("id as doc_id", "array(id div 2, 7L) as shingles")
+    pairs = spark.createDataFrame([(0, 1), (1, 2)], "a long, b long")
+    found = near.confirmed(pairs, sets, 80)
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.llm.near_duplicates import shingle_sets
@@ -75,13 +75,30 @@ def _sets(docs: DataFrame, words: int, min_percent: int, whole: bool) -> DataFra
     )
 
 
+def _repeated(sets: DataFrame) -> DataFrame:
+    """The n-grams that several rows hold: ``node``, ``gram`` and the number ``f`` of those rows.
+
+    Counting over a window moves every n-gram once, where a join with the counts would move it twice.
+    """
+    entries = sets.select("node", F.explode("grams").alias("gram"))
+    return entries.withColumn("f", F.count("*").over(Window.partitionBy("gram"))).where("f > 1")
+
+
 def _matrix(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, min_percent: int) -> DataFrame:
     """Rows that may have a similar one: ``node``, ``n`` and the shared n-grams from rare to frequent."""
-    entries = sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("grams").alias("gram"))
-    repeated = entries.groupBy("gram").count().where("count > 1").select("gram")
-    shared = entries.join(repeated, "gram", "left_semi").groupBy("node").count()
+    # an n-gram that only the copies of a set hold is not shared
+    shared = (
+        _repeated(sets)
+        .groupBy("node", "f")
+        .count()
+        .join(nodes.select("node", "copies"), "node")
+        .where("f > copies")
+        .groupBy("node")
+        .agg(F.sum("count").alias("count"))
+    )
     possible = materialize(
-        sets.join(shared, "node")
+        sets.drop("grams")
+        .join(shared, "node")
         .where(F.col("count") >= F.col("kept") - F.col("n") + _needed(F.col("n"), min_percent))
         .select("node", "doc_id", "digest")
     )
@@ -93,9 +110,7 @@ def _matrix(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, min_
         .join(possible.select("digest", "node"), "digest")
         .select("node", "n", "grams")
     )
-    entries = whole.select("node", F.explode("grams").alias("gram"))
-    frequency = entries.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
-    rows = entries.join(frequency, "gram").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
+    rows = _repeated(whole).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
     # a row that the table holds twice has every n-gram twice
     rows = rows.select("node", F.array_distinct("grams.gram").alias("grams")).join(whole.select("node", "n").distinct(), "node")
     return materialize(rows.where(F.size("grams") >= _needed(F.col("n"), min_percent)).select("node", "n", "grams"), keep=True)
@@ -278,7 +293,9 @@ def similar_documents(docs: DataFrame, min_percent: int = 80, shingle_words: int
     """
     sets = materialize(_sets(docs, shingle_words, min_percent, whole=False).withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(
-        sets.where("digest is not null").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("smallest"))
+        sets.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.min("node").alias("node"), F.min("doc_id").alias("smallest"), F.count("*").alias("copies"))
     )
     with temporary_tables(docs.sparkSession):
         with temporary_tables(docs.sparkSession):

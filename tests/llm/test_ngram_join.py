@@ -35,3 +35,11 @@ def test_odd_rows(odd):
 def test_short_texts_are_one_shingle(table):
     got = ngram_join.similar_documents(table(["one two", "One  two", "one two three", "one"])).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 3)}
+
+
+def test_repeated_ngrams_are_found_in_one_shuffle(spark):
+    sets = spark.createDataFrame([(1, [5, 6, 7]), (2, [6, 7]), (3, [7, 8]), (4, [])], "node long, grams array<long>")
+    found = ngram_join._repeated(sets)
+    assert {tuple(r) for r in found.collect()} == {(1, 6, 2), (2, 6, 2), (1, 7, 3), (2, 7, 3), (3, 7, 3)}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1

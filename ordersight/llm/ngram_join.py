@@ -105,15 +105,17 @@ def _matrix(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, min_
     chosen = docs.select("doc_id", "text").join(
         possible.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi"
     )
-    whole = materialize(
-        _sets(chosen, words, min_percent, whole=True)
+    whole = materialize(_sets(chosen, words, min_percent, whole=True).withColumn("node", F.monotonically_increasing_id()))
+    # the sets have new numbers here, so that only short rows are joined to find their nodes; of rows that repeat an id one counts
+    known = (
+        whole.select("digest", "n", F.col("node").alias("row"))
         .join(possible.select("digest", "node"), "digest")
-        .select("node", "n", "grams")
+        .groupBy("node", "n")
+        .agg(F.min("row").alias("row"))
     )
-    rows = _repeated(whole).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
-    # a row that the table holds twice has every n-gram twice
-    rows = rows.select("node", F.array_distinct("grams.gram").alias("grams")).join(whole.select("node", "n").distinct(), "node")
-    return materialize(rows.where(F.size("grams") >= _needed(F.col("n"), min_percent)).select("node", "n", "grams"), keep=True)
+    rows = _repeated(whole).groupBy(F.col("node").alias("row")).agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("grams"))
+    rows = rows.join(known, "row").select("node", "n", F.col("grams.gram").alias("grams"))
+    return materialize(rows.where(F.size("grams") >= _needed(F.col("n"), min_percent)), keep=True)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -219,7 +221,7 @@ def _in_blocks(rows: DataFrame, areas: DataFrame, min_percent: int) -> DataFrame
     pairs = materialize(
         one.join(two, "area").where("level2 = level + 1 or (level2 = level and block2 >= block)").withColumn("task", task)
     )
-    kept = ["task", "node", "component", "n", "grams"]
+    kept = ["task", "node", "component", "n"]
     first = placed.join(pairs, ["area", "level", "block"]).select(*kept, F.lit(True).alias("first"))
     apart = pairs.where("level2 <> level or block2 <> block").select("area", F.col("level2").alias("level"), F.col("block2").alias("block"), "task")
     return first.unionByName(placed.join(apart, ["area", "level", "block"]).select(*kept, F.lit(False).alias("first")))
@@ -228,7 +230,7 @@ def _in_blocks(rows: DataFrame, areas: DataFrame, min_percent: int) -> DataFrame
 def _with_pivots(rows: DataFrame, areas: DataFrame, turn: int) -> DataFrame:
     """``rows`` of the given large areas in blocks, each together with the area's few random rows."""
     sized = rows.join(areas.select("area", "size", F.ceil(F.col("weight") / BLOCK).alias("blocks")), "area")
-    kept = ["area", "task", "node", "component", "n", "grams"]
+    kept = ["area", "task", "node", "component", "n"]
     chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
     pivots = sized.where(chance * F.col("size") < PIVOTS).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     others = sized.withColumn("task", F.pmod(F.xxhash64("node"), "blocks"))
@@ -264,13 +266,15 @@ def _links(matrix: DataFrame, min_percent: int) -> DataFrame | None:
             areas = materialize(_areas(postings, components), keep=True)
         if areas.isEmpty():
             break
-        rows = areas.join(matrix, "node")
+        rows = areas.join(matrix.select("node", "n"), "node")
         weights = materialize(rows.groupBy("area").agg(_weight().alias("weight"), F.count("*").alias("size")))
         large = weights.where((F.col("weight") > BLOCK) & F.lit(turn < PIVOT_ROUNDS))
         with temporary_tables(matrix.sparkSession):
             blocks = _in_blocks(rows, weights.join(large.select("area"), "area", "left_anti"), min_percent)
             if any_large := not large.isEmpty():
                 blocks = blocks.unionByName(_with_pivots(rows, large, turn))
+            # only now do the n-grams move, and for few rows only those that are needed
+            blocks = materialize(blocks).join(matrix.select("node", "grams"), "node")
             found = materialize(blocks.groupBy("task").applyInArrow(_multiply(min_percent), "a long, b long"), keep=True)
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
